@@ -295,3 +295,35 @@ def crosstab_counts(df: DataFrame, row: str, col: str, levels: Sequence[str]) ->
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).count().orderBy(F.desc("count"), F.asc(col))
+
+
+_DUCK_TYPES = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+               "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END")
+
+
+def profile_sql(table: str, schema: T.StructType, count_nulls: bool) -> str:
+    """DuckDB statement computing :func:`table_profile` of a view with the given schema."""
+    names = schema.fieldNames()
+    agg = ", ".join(f'count("{c}") AS "{c}"' for c in names)
+    alias = "nulls" if count_nulls else "non_null"
+    value = "(SELECT count(*) FROM {t}) - n.v".format(t=table) if count_nulls else "n.v"
+    return f"""
+WITH n AS (UNPIVOT (SELECT {agg} FROM {table}) ON COLUMNS(*) INTO NAME "column" VALUE v)
+SELECT CAST(c.ordinal_position AS INTEGER) AS position, c.column_name AS "column", {_DUCK_TYPES} AS type,
+       (SELECT count(*) FROM {table}) AS rows, {value} AS {alias}
+FROM information_schema.columns c JOIN n ON n."column" = c.column_name
+WHERE c.table_name = '{table}'
+"""
+
+
+def describe_sql(table: str, cols: Sequence[str]) -> str:
+    """DuckDB statement computing :func:`describe_numeric` over a view."""
+    parts = []
+    for c in cols:
+        x = f'CAST("{c}" AS DOUBLE)'
+        parts.append(
+            f"SELECT '{c}' AS \"column\", count({x}) AS count, avg({x}) AS mean, "
+            f"CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS stddev, min({x}) AS min, "
+            f"quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, quantile_cont({x}, 0.75) AS p75, "
+            f"max({x}) AS max FROM {table}")
+    return "\nUNION ALL\n".join(parts)
