@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,17 @@ def hash_uniform_sql(seed: int | str, key_sql: str) -> str:
     """The same draw as :func:`hash_uniform`, written for DuckDB."""
     return (f"(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8))::UBIGINT"
             f"::DOUBLE / 4294967296.0)")
+
+
+def poisson_draw(u: Column, mean: float, max_count: int = 16) -> Column:
+    """Turn a uniform number in [0, 1) into a Poisson(``mean``) count by its inverse distribution function.
+
+    With one hash draw per (row, replicate) this gives bootstrap weights that a
+    distributed job can compute anywhere, in any order, with the same result.
+    """
+    total, p, count = 0.0, math.exp(-mean), F.lit(0)
+    for k in range(max_count):
+        total += p
+        count = count + F.when(u >= F.lit(total), 1).otherwise(0)
+        p *= mean / (k + 1)
+    return count

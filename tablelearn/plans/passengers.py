@@ -6,6 +6,8 @@ jobs that say "each PassengerId once" read deduplicated records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,8 +228,11 @@ def passenger_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
 RULE_FEATURES = ["Age", "Fare", "C", "Q", "Family", "Child", "Female", "Class_1", "Class_2"]
 
 
-def rule_features(df: DataFrame, split: str) -> DataFrame:
-    """The nine rule-based features of one table, imputed with that table's own statistics."""
+def rule_features(df: DataFrame, split: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The nine rule-based features of one table, imputed with that table's own statistics.
+
+    ``carry`` names input columns (such as the label) passed through unchanged.
+    """
     fare = truncate_to_int(fill_value(F.col("Fare"), median_value(df, "Fare")))
     _, age = _random_age(df)
     with_age = df.withColumn("_age", age)
@@ -239,7 +244,8 @@ def rule_features(df: DataFrame, split: str) -> DataFrame:
         positive_sum_flag(F.col("SibSp"), F.col("Parch")).alias("Family"),
         (person == "child").cast("int").alias("Child"),
         F.coalesce((person == "female").cast("int"), F.lit(0)).alias("Female"),
-        (F.col("Pclass") == 1).cast("int").alias("Class_1"), (F.col("Pclass") == 2).cast("int").alias("Class_2"))
+        (F.col("Pclass") == 1).cast("int").alias("Class_1"), (F.col("Pclass") == 2).cast("int").alias("Class_2"),
+        *carry)
 
 
 def passenger_rule_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
