@@ -8,7 +8,7 @@ overall.  Everything is aggregate-then-join; no per-query lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,17 +56,16 @@ def exact_match_lists(history: DataFrame, queries: DataFrame) -> DataFrame:
     return group_item_set(matching, EXACT_KEYS, ITEM, alias="exact")
 
 
-def recommend_lists(history: DataFrame, queries: DataFrame, id_col: str = "id", k: int = TOP_K,
-                    popular_from: DataFrame | None = None) -> DataFrame:
-    """One row per query: the id, the three tiers and the merged list ``items``.
+def answer_queries(queries: DataFrame, exact: DataFrame, by_destination: DataFrame, popular: Column,
+                   id_col: str = "id", k: int = TOP_K) -> DataFrame:
+    """Look each query up in the prepared tiers: id, exact, by_destination, popular and merged ``items``.
 
-    ``popular_from`` names the events that rank the global fallback (default:
-    the history itself).
+    ``exact`` holds the exact-key item sets, ``by_destination`` the ranked
+    lists per destination and ``popular`` the global list as a constant.
     """
-    popular = most_frequent_list(popular_from if popular_from is not None else history, ITEM, k)
     q = queries.select(id_col, DESTINATION, *EXACT_KEYS)
-    q = lookup_items(q, exact_match_lists(history, queries), EXACT_KEYS, "exact")
-    q = lookup_items(q, destination_lists(history, k), [DESTINATION], "by_destination")
+    q = lookup_items(q, exact, EXACT_KEYS, "exact")
+    q = lookup_items(q, by_destination, [DESTINATION], "by_destination")
     return q.select(
         id_col,
         "exact",
@@ -76,6 +75,18 @@ def recommend_lists(history: DataFrame, queries: DataFrame, id_col: str = "id",
     )
 
 
+def recommend_lists(history: DataFrame, queries: DataFrame, id_col: str = "id", k: int = TOP_K,
+                    popular_from: DataFrame | None = None) -> DataFrame:
+    """One row per query: the id, the three tiers and the merged list ``items``.
+
+    ``popular_from`` names the events that rank the global fallback (default:
+    the history itself).
+    """
+    popular = most_frequent_list(popular_from if popular_from is not None else history, ITEM, k)
+    return answer_queries(queries, exact_match_lists(history, queries), destination_lists(history, k), popular,
+                          id_col, k)
+
+
 RECOMMENDATION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),
     T.StructField("hotel_cluster", T.StringType(), True),
