@@ -60,3 +60,12 @@ def poisson_draw(u: Column, mean: float, max_count: int = 16) -> Column:
         count = count + F.when(u >= F.lit(total), 1).otherwise(0)
         p *= mean / (k + 1)
     return count
+
+
+def composite_key(*cols: Column, sep: str = "_") -> Column:
+    """Values joined by ``sep`` as one text key, for display and output files.
+
+    ``concat_ws`` skips nulls, so two different tuples can give the same text;
+    joins and groupings use the columns themselves.
+    """
+    return F.concat_ws(sep, *[c.cast("string") for c in cols])

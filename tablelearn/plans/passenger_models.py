@@ -28,6 +28,7 @@ from tablelearn.operators.classify import (
     fit_logistic,
     linear_vote,
     predicted_labels,
+    save_model,
 )
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, rule_features
@@ -72,38 +73,56 @@ def rule_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return train, test
 
 
-def rule_logistic_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
-    """PassengerId, Survived from an L2 logistic regression with C = 1."""
-    rows = train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, RULE_FEATURES)).persist()
+def _rule_rows(train: DataFrame) -> DataFrame:
+    return train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, RULE_FEATURES))
+
+
+def fit_rule_logistic(train: DataFrame):
+    """L2 logistic regression (C = 1) of survival on the nine rule-based features."""
+    rows = _rule_rows(train).persist()
     try:
-        model = fit_logistic(rows, PENALTY_C, rows.count(), penalty="l2")
+        return fit_logistic(rows, PENALTY_C, rows.count(), penalty="l2")
     finally:
         rows.unpersist()
-    scored = test.select("PassengerId", assemble(test, RULE_FEATURES))
-    return predicted_labels(model, scored, "PassengerId", LABEL)
 
 
-def rule_forest_predictions(train: DataFrame, test: DataFrame, trees: int = FOREST_TREES) -> DataFrame:
-    """PassengerId, Survived by majority of ``trees`` fully grown trees."""
-    rows = train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, RULE_FEATURES)).persist()
+def fit_rule_forest(train: DataFrame, trees: int = FOREST_TREES):
+    """Random forest of ``trees`` fully grown trees on the nine rule-based features."""
+    rows = _rule_rows(train).persist()
     try:
-        model = fit_forest(rows, trees, FOREST_SEED, max_depth=FOREST_MAX_DEPTH, max_bins=64)
+        return fit_forest(rows, trees, FOREST_SEED, max_depth=FOREST_MAX_DEPTH, max_bins=64)
     finally:
         rows.unpersist()
-    scored = test.select("PassengerId", assemble(test, RULE_FEATURES))
-    return predicted_labels(model, scored, "PassengerId", LABEL)
 
 
-def passenger_rule_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rule_predictions(model, test: DataFrame) -> DataFrame:
+    """PassengerId, Survived of a fitted rule-feature model (probability above 0.5 or majority vote)."""
+    return predicted_labels(model, test.select("PassengerId", assemble(test, RULE_FEATURES)), "PassengerId", LABEL)
+
+
+def rule_logistic_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    return rule_predictions(fit_rule_logistic(train), test)
+
+
+def rule_forest_predictions(train: DataFrame, test: DataFrame, trees: int = FOREST_TREES) -> DataFrame:
+    return rule_predictions(fit_rule_forest(train, trees), test)
+
+
+def _fit_save_predict(spark: SparkSession, data_dir: str, output_dir: str | None, job: str, fit) -> DataFrame:
+    """Fit on the training passengers, save the model, and write and return the query predictions."""
     train, test = rule_training_rows(spark, data_dir)
-    path = new_output_dir(spark, "passenger_rule_logistic", output_dir)
-    return write_survival(spark, rule_logistic_predictions(train, test), path)
+    base = new_output_dir(spark, job, output_dir)
+    model = fit(train)
+    save_model(model, f"{base}/model")
+    return write_survival(spark, rule_predictions(model, test), f"{base}/predictions")
+
+
+def passenger_rule_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _fit_save_predict(spark, data_dir, output_dir, "passenger_rule_logistic", fit_rule_logistic)
 
 
 def passenger_rule_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    train, test = rule_training_rows(spark, data_dir)
-    path = new_output_dir(spark, "passenger_rule_forest", output_dir)
-    return write_survival(spark, rule_forest_predictions(train, test), path)
+    return _fit_save_predict(spark, data_dir, output_dir, "passenger_rule_forest", fit_rule_forest)
 
 
 # Model-imputed features.

@@ -129,6 +129,19 @@ def survival_rate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_rate_interval(df, "Embarked", "Survived", replicates=1000, seed=95)
 
 
+def survival_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate per whole-year age of training passengers, after missing ages get random ages.
+
+    Ages are filled as in :func:`age_random_fill` and truncated, so every
+    passenger has an age; one row per age present.
+    """
+    df = read_records(spark, data_dir, "passengers")
+    _, age = _random_age(df)
+    return df.groupBy(age.alias("Age")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("Survived") == 1, 1)).alias("survived"),
+        F.avg(F.col("Survived").cast("double")).alias("rate"))
+
+
 def embarked_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ports replaced by the most frequent port; ``filled`` marks replaced rows."""
     df = read_records(spark, data_dir, "passengers")
@@ -419,3 +432,10 @@ WITH {_P}
 UNION ALL
 {_rule_sql('passenger_queries', 'test')}
 """
+
+SURVIVAL_RATE_BY_AGE_SQL = f"""
+WITH {_P}
+SELECT rand_age AS Age, count(*) AS rows, count(*) FILTER (WHERE Survived = 1) AS survived,
+       avg(Survived::DOUBLE) AS rate
+FROM {_random_age_sql('p')} GROUP BY rand_age
+"""
