@@ -20,18 +20,21 @@ CLICK_WEIGHT_HUNDREDTHS = 15
 
 def weighted_item_score(events: DataFrame, keys: Sequence[str], item: str = "hotel_cluster",
                         flag: str = "is_booking") -> DataFrame:
-    """Per (keys, item): bookings, clicks, score = bookings + 0.15 x clicks, and an exact rank key.
+    """Per (keys, item): bookings, clicks, score = bookings + 0.15 x clicks, an exact rank key and rows.
 
-    Rows are counted; any multiplicity column is ignored.
+    Rows are counted; any multiplicity column is ignored.  ``rows`` (all rows
+    of the group) lets item totals be summed from this table instead of
+    aggregating the events again.
     """
     booked = F.col(flag) == 1
     clicked = F.col(flag) == 0
     grouped = events.groupBy(*keys, item).agg(
         F.count(F.when(booked, 1)).alias("bookings"),
         F.count(F.when(clicked, 1)).alias("clicks"),
+        F.count(F.lit(1)).alias("rows"),
     )
     return grouped.select(
-        *keys, item, "bookings", "clicks",
+        *keys, item, "bookings", "clicks", "rows",
         (F.col("bookings").cast("double") + F.lit(0.15) * F.col("clicks").cast("double")).alias("score"),
         (F.col("bookings") * BOOKING_WEIGHT_HUNDREDTHS + F.col("clicks") * CLICK_WEIGHT_HUNDREDTHS).alias("score_key"),
     )
@@ -51,11 +54,15 @@ def ranked_lists(ranked: DataFrame, keys: Sequence[str], item: str, rank_col: st
     return ranked.groupBy(*keys).agg(F.transform(pairs, lambda p: p[item]).alias(alias))
 
 
+def top_scored_items(scored: DataFrame, keys: Sequence[str], item: str = "hotel_cluster", k: int = 5) -> DataFrame:
+    """Best ``k`` rows per key of a :func:`weighted_item_score` table, ties by smaller item, as rank rows."""
+    return top_k_per_group(scored, keys, [F.desc("score_key"), F.asc(item)], k)
+
+
 def top_items_per_key(events: DataFrame, keys: Sequence[str], item: str = "hotel_cluster",
                       k: int = 5) -> DataFrame:
     """Best ``k`` items per key by weighted score, ties by smaller item, as rank rows."""
-    scored = weighted_item_score(events, keys, item)
-    return top_k_per_group(scored, keys, [F.desc("score_key"), F.asc(item)], k)
+    return top_scored_items(weighted_item_score(events, keys, item), keys, item, k)
 
 
 def item_counts(events: DataFrame, item: str = "hotel_cluster") -> DataFrame:
@@ -74,7 +81,11 @@ def most_frequent_items(events: DataFrame, item: str = "hotel_cluster", k: int =
 
 def most_frequent_list(events: DataFrame, item: str = "hotel_cluster", k: int = 5) -> Column:
     """The top-``k`` item list as a scalar subquery, evaluated once and shipped as a constant."""
-    counts = item_counts(events, item)
+    return top_list(item_counts(events, item), item, k)
+
+
+def top_list(counts: DataFrame, item: str = "hotel_cluster", k: int = 5) -> Column:
+    """The ``k`` items with most ``rows`` in a table of (item, rows), ties by smaller item, as a scalar list."""
     top = counts.orderBy(F.desc("rows"), F.asc(item)).limit(k)
     pairs = F.array_sort(F.collect_list(F.struct(
         (-F.col("rows")).alias("neg_rows"), F.col(item).alias("item"))))

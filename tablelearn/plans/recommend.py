@@ -20,11 +20,13 @@ from tablelearn.operators.ranking import (
     most_frequent_list,
     ranked_lists,
     top_items_per_key,
+    top_list,
+    top_scored_items,
     weighted_item_score,
 )
 from tablelearn.session import new_output_dir
 from tablelearn.sources.csv import write_and_reload
-from tablelearn.sources.tables import read_records
+from tablelearn.sources.tables import distinct_records, read_records, read_table
 
 ITEM = "hotel_cluster"
 DESTINATION = "srch_destination_id"
@@ -38,9 +40,13 @@ EXACT_KEYS = [
 TOP_K = 5
 
 
-def destination_lists(history: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Best ``k`` clusters per destination, best first: srch_destination_id, by_destination."""
-    ranked = top_items_per_key(history, [DESTINATION], ITEM, k)
+def destination_lists(history: DataFrame, k: int = TOP_K, scored: DataFrame | None = None) -> DataFrame:
+    """Best ``k`` clusters per destination, best first: srch_destination_id, by_destination.
+
+    ``scored`` may pass the history's destination scores when they are already planned.
+    """
+    scored = scored if scored is not None else weighted_item_score(history, [DESTINATION], ITEM)
+    ranked = top_scored_items(scored, [DESTINATION], ITEM, k)
     return ranked_lists(ranked, [DESTINATION], ITEM, alias="by_destination")
 
 
@@ -76,15 +82,23 @@ def answer_queries(queries: DataFrame, exact: DataFrame, by_destination: DataFra
 
 
 def recommend_lists(history: DataFrame, queries: DataFrame, id_col: str = "id", k: int = TOP_K,
-                    popular_from: DataFrame | None = None) -> DataFrame:
+                    popular_from: DataFrame | None = None, exact_from: DataFrame | None = None) -> DataFrame:
     """One row per query: the id, the three tiers and the merged list ``items``.
 
-    ``popular_from`` names the events that rank the global fallback (default:
-    the history itself).
+    ``history`` holds each event once.  ``popular_from`` names the events that
+    rank the global fallback (default: the history, whose cluster totals are
+    then summed from the destination scores, so the events are aggregated
+    once for both tiers).  ``exact_from`` may give the history before
+    deduplication: the exact tier is a set of clusters, which repeated copies
+    of an event cannot change, so it needs no shuffle by event id.
     """
-    popular = most_frequent_list(popular_from if popular_from is not None else history, ITEM, k)
-    return answer_queries(queries, exact_match_lists(history, queries), destination_lists(history, k), popular,
-                          id_col, k)
+    scored = weighted_item_score(history, [DESTINATION], ITEM)
+    if popular_from is None:
+        popular = top_list(scored.groupBy(ITEM).agg(F.sum("rows").alias("rows")), ITEM, k)
+    else:
+        popular = most_frequent_list(popular_from, ITEM, k)
+    exact = exact_match_lists(exact_from if exact_from is not None else history, queries)
+    return answer_queries(queries, exact, destination_lists(history, k, scored), popular, id_col, k)
 
 
 RECOMMENDATION_SCHEMA = T.StructType([
@@ -100,9 +114,9 @@ def recommendation_rows(lists: DataFrame, id_col: str = "id") -> DataFrame:
 
 def recommend_hotel_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five suggested clusters per search query, written as ``id,hotel_cluster`` CSV."""
-    history = read_records(spark, data_dir, "searches")
+    raw = read_table(spark, data_dir, "searches")
     queries = read_records(spark, data_dir, "search_queries")
-    rows = recommendation_rows(recommend_lists(history, queries))
+    rows = recommendation_rows(recommend_lists(distinct_records(raw, "search_id"), queries, exact_from=raw))
     path = new_output_dir(spark, "recommend_hotel_clusters", output_dir)
     return write_and_reload(spark, rows, path, RECOMMENDATION_SCHEMA)
 
@@ -110,7 +124,7 @@ def recommend_hotel_clusters(spark: SparkSession, data_dir: str, output_dir: str
 def weighted_cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, clicks and bookings + 0.15 x clicks per (destination, cluster)."""
     history = read_records(spark, data_dir, "searches")
-    return weighted_item_score(history, [DESTINATION], ITEM).drop("score_key")
+    return weighted_item_score(history, [DESTINATION], ITEM).drop("score_key", "rows")
 
 
 def top5_clusters_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tablelearn.plans.recommend import (
     recommendation_rows,
 )
 from tablelearn.session import new_output_dir
-from tablelearn.sources.tables import read_records
+from tablelearn.sources.tables import distinct_records, read_table
 from tablelearn.streaming.sources import read_batches, run_until_caught_up, stream_table, write_batch
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,7 +55,7 @@ def run_cluster_scores(spark: SparkSession, source_dir: str, checkpoint: str, ta
     use_disk_backed_state(spark)
     events = stream_table(spark, source_dir, "searches", files_per_batch) \
         .select("search_id", DESTINATION, ITEM, "is_booking")
-    scores = weighted_item_score(events.dropDuplicates(["search_id"]), [DESTINATION], ITEM).drop("score_key")
+    scores = weighted_item_score(events.dropDuplicates(["search_id"]), [DESTINATION], ITEM).drop("score_key", "rows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -71,13 +71,16 @@ def streaming_cluster_scores(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{base}/scores")
 
 
-def prepare_recommendation_tiers(spark: SparkSession, history: DataFrame, folder: str, k: int = TOP_K):
+def prepare_recommendation_tiers(spark: SparkSession, raw: DataFrame, folder: str, k: int = TOP_K):
     """Write the exact-key and destination tiers once and return them with the popular list.
 
+    ``raw`` is the history as delivered: the exact tier is a set of clusters
+    and reads it directly, while the counted tiers read it once per event.
     The popular list is ``k`` items, so it travels as a constant; the two tier
     tables are read back from storage by every batch.
     """
-    group_item_set(history, EXACT_KEYS, ITEM, alias="exact").write.mode("overwrite").parquet(f"{folder}/exact")
+    history = distinct_records(raw, "search_id")
+    group_item_set(raw, EXACT_KEYS, ITEM, alias="exact").write.mode("overwrite").parquet(f"{folder}/exact")
     destination_lists(history, k).write.mode("overwrite").parquet(f"{folder}/destination")
     top = [r[ITEM] for r in most_frequent_items(history, ITEM, k).orderBy("rank").collect()]
     popular = F.array(*[F.lit(int(x)) for x in top]) if top else F.expr("CAST(array() AS array<int>)")
@@ -88,8 +91,8 @@ def run_recommendations(spark: SparkSession, history_dir: str, query_dir: str, b
                         files_per_batch: int | None = None) -> str:
     """Answer search queries arriving under ``query_dir``; returns the answers table path."""
     use_disk_backed_state(spark)
-    history = read_records(spark, history_dir, "searches")
-    exact, by_destination, popular = prepare_recommendation_tiers(spark, history, f"{base}/tiers")
+    raw = read_table(spark, history_dir, "searches")
+    exact, by_destination, popular = prepare_recommendation_tiers(spark, raw, f"{base}/tiers")
     answers = f"{base}/answers"
     queries = stream_table(spark, query_dir, "search_queries", files_per_batch).dropDuplicates(["id"])
 
