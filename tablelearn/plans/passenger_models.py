@@ -29,6 +29,7 @@ from tablelearn.operators.classify import (
     linear_vote,
     predicted_labels,
     save_model,
+    sized_for_iteration,
 )
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, rule_features
@@ -51,7 +52,8 @@ AGE_PREDICTORS = ["Fare", "Parch", "SibSp", "Pclass"]
 BAGS = 20
 BAG_SHARE = 0.8
 BAG_SEED = 2017
-FIT_THREADS = 4
+# Fits of small models are many short jobs; running them side by side keeps the cores busy.
+FIT_THREADS = 10
 
 IMPUTED_FEATURES = ["SibSp", "Parch", "Cabin_No", "Cabin_Yes", "Embarked_C", "Embarked_Q", "Embarked_S",
                     "Sex_female", "Sex_male", "Pclass_1", "Pclass_2", "Pclass_3", "Age_scaled", "Fare_scaled"]
@@ -79,9 +81,11 @@ def _rule_rows(train: DataFrame) -> DataFrame:
 
 def fit_rule_logistic(train: DataFrame):
     """L2 logistic regression (C = 1) of survival on the nine rule-based features."""
-    rows = _rule_rows(train).persist()
+    rows = _rule_rows(train)
+    n = rows.count()
+    rows = sized_for_iteration(rows, n).persist()
     try:
-        return fit_logistic(rows, PENALTY_C, rows.count(), penalty="l2")
+        return fit_logistic(rows, PENALTY_C, n, penalty="l2")
     finally:
         rows.unpersist()
 
@@ -188,8 +192,12 @@ def passenger_imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
     rows = train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, IMPUTED_FEATURES),
                         *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []))
-    size = rows.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0] or 0
-    return fit_logistic(rows, PENALTY_C, float(size), penalty="l1", tol=L1_TOL, weight_col=weight_col)
+    counts = rows.agg(F.count(F.lit(1)), F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()
+    rows = sized_for_iteration(rows, counts[0]).persist()
+    try:
+        return fit_logistic(rows, PENALTY_C, float(counts[1] or 0), penalty="l1", tol=L1_TOL, weight_col=weight_col)
+    finally:
+        rows.unpersist()
 
 
 def passenger_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
