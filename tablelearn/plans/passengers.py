@@ -41,6 +41,7 @@ TABLES = ["passengers", "passenger_queries"]
 PORTS = ["S", "C", "Q"]
 CLASSES = [1, 2, 3]
 SEXES = ["female", "male"]
+PERSONS = ["child", "female", "male"]
 DEFAULT_PORT = "S"
 AGE_SEED = 1912
 FOLD_SEED = 5
@@ -142,6 +143,20 @@ def survival_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("Survived").cast("double")).alias("rate"))
 
 
+def survival_rate_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate of the child (filled age below 16), female and male categories of training passengers.
+
+    The category is the one the rule-based features encode: missing ages get
+    the random fill of :func:`age_random_fill` first.  Categories with no
+    passengers still appear, with rate null.
+    """
+    df = read_records(spark, data_dir, "passengers")
+    _, age = _random_age(df)
+    with_person = df.withColumn("person", threshold_category(age, F.col("Sex")))
+    return rate_by_values(with_person, "Survived", {"person": PERSONS}).select(
+        F.col("value").alias("person"), "position", "rows", "survived", "rate")
+
+
 def embarked_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ports replaced by the most frequent port; ``filled`` marks replaced rows."""
     df = read_records(spark, data_dir, "passengers")
@@ -439,3 +454,13 @@ SELECT rand_age AS Age, count(*) AS rows, count(*) FILTER (WHERE Survived = 1) A
        avg(Survived::DOUBLE) AS rate
 FROM {_random_age_sql('p')} GROUP BY rand_age
 """
+
+SURVIVAL_RATE_BY_PERSON_SQL = f"""
+WITH {_P}, a AS {_random_age_sql('p')},
+c AS (SELECT CASE WHEN rand_age < 16 THEN 'child' ELSE Sex END AS person, count(*) AS rows,
+             count(*) FILTER (WHERE Survived = 1) AS survived FROM a GROUP BY 1),
+l AS (SELECT * FROM (VALUES ('child', 1), ('female', 2), ('male', 3)) t(person, position))
+SELECT l.person, l.position::INT AS position, coalesce(c.rows, 0) AS rows, coalesce(c.survived, 0) AS survived,
+       CASE WHEN c.rows > 0 THEN c.survived / c.rows END AS rate
+FROM l LEFT JOIN c ON c.person = l.person
+"""

@@ -19,6 +19,7 @@ CASES = [
     (P.fare_histogram, P.FARE_HISTOGRAM_SQL),
     (P.age_density_by_survival, P.AGE_DENSITY_BY_SURVIVAL_SQL),
     (P.survival_rate_by_age, P.SURVIVAL_RATE_BY_AGE_SQL),
+    (P.survival_rate_by_person, P.SURVIVAL_RATE_BY_PERSON_SQL),
     (P.embarked_mode_fill, P.EMBARKED_MODE_FILL_SQL),
     (P.fare_median_fill, P.FARE_MEDIAN_FILL_SQL),
     (P.age_random_fill, P.AGE_RANDOM_FILL_SQL),
