@@ -136,7 +136,8 @@ def _age_predictors(df: DataFrame) -> DataFrame:
 
 
 def fit_age_model(train: DataFrame):
-    """Random forest regressor of Age on fare (null as 0), Parch, SibSp and Pclass of known-age rows."""
+    """Random forest regressor (2000 trees, as sub-forests) of Age on fare (null as 0), Parch, SibSp and Pclass
+    of known-age rows."""
     known = _age_predictors(train).where(F.col("Age").isNotNull())
     rows = known.select(F.col("Age").cast("double").alias("Age"), assemble(known, AGE_PREDICTORS)).persist()
     try:
@@ -147,7 +148,7 @@ def fit_age_model(train: DataFrame):
 
 def with_model_ages(df: DataFrame, model) -> DataFrame:
     """``df`` with null ages replaced by the model's prediction and an ``imputed`` flag."""
-    scored = model.transform(_age_predictors(df).withColumn("features", assemble(df, AGE_PREDICTORS)))
+    scored = model.predict(_age_predictors(df).withColumn("features", assemble(df, AGE_PREDICTORS)))
     return scored.select(*[c for c in df.columns if c != "Age"],
                          F.coalesce(F.col("Age").cast("double"), F.col("prediction")).alias("Age"),
                          F.col("Age").isNull().alias("imputed"))
