@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import binarize, split_malformed
 from tablelearn.operators.ranking import group_item_set, most_frequent_items, weighted_item_score
-from tablelearn.plans.digits import PREDICTION_SCHEMA, WIDTH, image_matrix, knn_predictions
+from tablelearn.plans.digits import PREDICTION_SCHEMA, WIDTH, knn_predictions
 from tablelearn.plans.recommend import (
     DESTINATION,
     EXACT_KEYS,
@@ -32,7 +32,14 @@ from tablelearn.plans.recommend import (
 )
 from tablelearn.session import new_output_dir
 from tablelearn.sources.tables import distinct_records, read_table
-from tablelearn.streaming.sources import read_batches, run_until_caught_up, stream_table, write_batch
+from tablelearn.streaming.sources import (
+    prepared_table,
+    read_batches,
+    read_latest_batch,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -58,17 +65,26 @@ def run_cluster_scores(spark: SparkSession, source_dir: str, checkpoint: str, ta
     scores = weighted_item_score(events.dropDuplicates(["search_id"]), [DESTINATION], ITEM).drop("score_key", "rows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        # Each batch adds a complete snapshot; the newest batch_id is the current table.
+        write_batch(batch, table, batch_id)
 
     writer = scores.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
 
 
+SCORES_SCHEMA = "srch_destination_id bigint, hotel_cluster int, bookings bigint, clicks bigint, score double"
+
+
+def current_scores(spark: SparkSession, table: str) -> DataFrame:
+    """The latest published scores."""
+    return read_latest_batch(spark, table, SCORES_SCHEMA)
+
+
 def streaming_cluster_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores per (destination, cluster) after the whole search log has streamed through."""
     base = new_output_dir(spark, "streaming_cluster_scores", output_dir)
     run_cluster_scores(spark, data_dir, f"{base}/checkpoint", f"{base}/scores")
-    return spark.read.parquet(f"{base}/scores")
+    return current_scores(spark, f"{base}/scores")
 
 
 def prepare_recommendation_tiers(spark: SparkSession, raw: DataFrame, folder: str, k: int = TOP_K):
@@ -80,11 +96,12 @@ def prepare_recommendation_tiers(spark: SparkSession, raw: DataFrame, folder: st
     tables are read back from storage by every batch.
     """
     history = distinct_records(raw, "search_id")
-    group_item_set(raw, EXACT_KEYS, ITEM, alias="exact").write.mode("overwrite").parquet(f"{folder}/exact")
-    destination_lists(history, k).write.mode("overwrite").parquet(f"{folder}/destination")
-    top = [r[ITEM] for r in most_frequent_items(history, ITEM, k).orderBy("rank").collect()]
+    exact = prepared_table(spark, f"{folder}/exact", lambda: group_item_set(raw, EXACT_KEYS, ITEM, alias="exact"))
+    by_destination = prepared_table(spark, f"{folder}/destination", lambda: destination_lists(history, k))
+    counts = prepared_table(spark, f"{folder}/popular", lambda: most_frequent_items(history, ITEM, k))
+    top = [r[ITEM] for r in counts.orderBy("rank").collect()]
     popular = F.array(*[F.lit(int(x)) for x in top]) if top else F.expr("CAST(array() AS array<int>)")
-    return spark.read.parquet(f"{folder}/exact"), spark.read.parquet(f"{folder}/destination"), popular
+    return exact, by_destination, popular
 
 
 def run_recommendations(spark: SparkSession, history_dir: str, query_dir: str, base: str,
@@ -115,9 +132,11 @@ def run_digit_predictions(spark: SparkSession, train_dir: str, query_dir: str, b
                           files_per_batch: int | None = None) -> str:
     """Classify query images arriving under ``query_dir`` by five-neighbour vote; returns the predictions path."""
     use_disk_backed_state(spark)
-    image_matrix(spark, train_dir, "digit_images", f"{base}/quarantine_training") \
-        .write.mode("overwrite").parquet(f"{base}/training")
-    train = spark.read.parquet(f"{base}/training")
+    raw = read_table(spark, train_dir, "digit_images")
+    valid, malformed = split_malformed(raw, "pixels", WIDTH)
+    prepared_table(spark, f"{base}/quarantine_training", lambda: malformed)
+    train = prepared_table(spark, f"{base}/training", lambda: valid.select(
+        "image_id", "label", binarize(F.col("pixels")).alias("features")))
     predictions, quarantine = f"{base}/predictions", f"{base}/quarantine"
     images = stream_table(spark, query_dir, "digit_queries", files_per_batch).dropDuplicates(["image_no"])
 

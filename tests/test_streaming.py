@@ -60,7 +60,7 @@ def test_scores_survive_a_restart_without_double_counting(spark, tmp_path):
     jobs.run_cluster_scores(spark, source, checkpoint, table, files_per_batch=1)
     _publish(files, len(files))
     jobs.run_cluster_scores(spark, source, checkpoint, table, files_per_batch=1)
-    assert_same_as_sql(spark.read.parquet(table), recommend.WEIGHTED_CLUSTER_SCORES_SQL, data_dir)
+    assert_same_as_sql(jobs.current_scores(spark, table), recommend.WEIGHTED_CLUSTER_SCORES_SQL, data_dir)
 
 
 def test_answers_are_emitted_once_across_restarts(spark, tmp_path):

@@ -31,6 +31,6 @@ def test_saved_forest_predicts_the_same_after_reload(spark, tmp_path):
     data_dir = scale_dir("sf0.001")
     train, test = M.rule_training_rows(spark, data_dir)
     model = M.fit_rule_forest(train, trees=5)
-    model.write().overwrite().save(str(tmp_path / "model"))
+    model.write().save(str(tmp_path / "model"))
     again = RandomForestClassificationModel.load(str(tmp_path / "model"))
     assert sorted(M.rule_predictions(model, test).collect()) == sorted(M.rule_predictions(again, test).collect())
