@@ -24,6 +24,7 @@ def test_matches_sql(spark, scale, job, sql):
 
 
 def _history(spark, rows):
+    """Made-up search rows for the tests below."""
     cols = ["search_id", "user_location_country", "user_location_region", "user_location_city",
             "hotel_market", "orig_destination_distance", "srch_destination_id", "is_booking", "hotel_cluster"]
     return spark.createDataFrame(rows, cols)
