@@ -223,6 +223,9 @@ def bagged_votes(train: DataFrame, test: DataFrame, bags: int = BAGS, seed: int
     """
     train = train.persist()
     try:
+        # Build the cache once before the fits start, so concurrent fits read it instead of each recomputing it.
+        train.count()
+
         def fit(m: int):
             weighted = train.withColumn("_w", poisson_draw(hash_uniform(f"{seed}:{m}", F.col("PassengerId")),
                                                            BAG_SHARE))
@@ -241,8 +244,13 @@ def bagged_votes(train: DataFrame, test: DataFrame, bags: int = BAGS, seed: int
 
 
 def passenger_bagged_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bagged predictions; the CSV holds PassengerId,Survived and the frame adds vote_share."""
+    """Bagged predictions; the CSV holds PassengerId,Survived and the returned table adds vote_share.
+
+    The votes are computed once into a Parquet table; the CSV and the result both read it.
+    """
     train, test = imputed_training_rows(spark, data_dir)
-    predictions = bagged_votes(train, test)
-    write_csv(predictions.select("PassengerId", LABEL), new_output_dir(spark, "passenger_bagged_logistic", output_dir))
-    return predictions
+    base = new_output_dir(spark, "passenger_bagged_logistic", output_dir)
+    bagged_votes(train, test).write.parquet(f"{base}/votes")
+    votes = spark.read.parquet(f"{base}/votes")
+    write_csv(votes.select("PassengerId", LABEL), f"{base}/predictions")
+    return votes
