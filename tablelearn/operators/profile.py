@@ -269,19 +269,24 @@ def bootstrap_rate_interval(df: DataFrame, group: str, flag: str, replicates: in
 
 
 def rate_by_values(df: DataFrame, flag: str, order: dict[str, Sequence]) -> DataFrame:
-    """Rows, positives and rate per (column, value) in a fixed display order; absent values still appear."""
-    parts = []
-    for col, values in order.items():
-        listed_only = df.where(F.col(col).cast("string").isin([str(v) for v in values]))
-        counts = listed_only.groupBy(F.col(col).cast("string").alias("value")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(flag) == 1, 1)).alias("survived"))
-        listed = df.sparkSession.createDataFrame(
-            [(col, str(v), i + 1) for i, v in enumerate(values)], "column string, value string, position int")
-        # At most len(values) count rows remain after the filter.
-        parts.append(listed.join(F.broadcast(counts), "value", "left"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Rows, positives and rate per (column, value) in a fixed display order; absent values still appear.
+
+    One pass: every row is unpivoted into (column, value) pairs, pairs outside
+    the listed values are dropped by a semi join with the listed values (a
+    table of at most ``sum(len(values))`` rows, broadcast), and the rest are
+    counted.
+    """
+    listed = df.sparkSession.createDataFrame(
+        [(col, str(v), i + 1) for col, values in order.items() for i, v in enumerate(values)],
+        "column string, value string, position int")
+    pairs = F.explode(F.array(*[F.struct(F.lit(col).alias("column"), F.col(col).cast("string").alias("value"))
+                                for col in order]))
+    long = df.select(F.col(flag).alias("_flag"), pairs.alias("p")).select("p.column", "p.value", "_flag")
+    kept = long.join(F.broadcast(listed.select("column", "value")), ["column", "value"], "left_semi")
+    counts = kept.groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_flag") == 1, 1)).alias("survived"))
+    # At most one count row per listed value remains.
+    out = listed.join(F.broadcast(counts), ["column", "value"], "left")
     return out.select(
         "column", "value", "position", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("survived", F.lit(0)).cast("long").alias("survived"),
