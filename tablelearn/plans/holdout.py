@@ -17,7 +17,7 @@ from tablelearn.functions.lists import single_truth_precision
 from tablelearn.operators.sampling import sample_entities, temporal_part
 from tablelearn.functions.scalars import hash_uniform_sql
 from tablelearn.plans.recommend import ITEM, MERGE_SQL, TOP_K, recommend_lists, tier_join_sql, tier_lists_sql
-from tablelearn.sources.tables import read_records
+from tablelearn.sources.tables import distinct_records, read_records, read_table
 
 SAMPLE_USERS = 10_000
 SAMPLE_SEED = 2016
@@ -29,9 +29,13 @@ STRATEGIES = ["popular", "destination", "merged"]
 
 
 def sample_users(spark: SparkSession, data_dir: str, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Every search row (search_id, user_id) of ``n`` users drawn uniformly without replacement."""
-    searches = read_records(spark, data_dir, "searches").select("search_id", "user_id")
-    return sample_entities(searches, "user_id", n, seed).select("search_id", "user_id")
+    """Every search row (search_id, user_id) of ``n`` users drawn uniformly without replacement.
+
+    Re-delivered copies share their user, so users are drawn from the log as
+    delivered and only the sampled rows are deduplicated.
+    """
+    raw = read_table(spark, data_dir, "searches").select("search_id", "user_id")
+    return distinct_records(sample_entities(raw, "user_id", n, seed), "search_id").select("search_id", "user_id")
 
 
 def searches_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,15 @@ def searches_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.select("search_id", temporal_part(F.col("date_time"), PERIODS).alias("part"))
 
 
-def holdout_lists(searches: DataFrame, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED, k: int = TOP_K) -> DataFrame:
-    """One row per held-out booking: search_id, its cluster and each strategy's list."""
-    chosen = sample_entities(searches, "user_id", n, seed)
+def holdout_lists(raw: DataFrame, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED, k: int = TOP_K) -> DataFrame:
+    """One row per held-out booking: search_id, its cluster and each strategy's list.
+
+    ``raw`` is the log as delivered.  Users are sampled from it directly and
+    only their rows are deduplicated; the popular tier counts every search of
+    the whole log once.
+    """
+    searches = distinct_records(raw.select("search_id", ITEM), "search_id")
+    chosen = distinct_records(sample_entities(raw, "user_id", n, seed), "search_id")
     history = chosen.where(F.col("date_time") < F.lit(HISTORY_END).cast("timestamp_ntz"))
     holdout = chosen.where(
         (F.col("date_time") >= F.lit(HISTORY_END).cast("timestamp_ntz"))
@@ -71,14 +81,12 @@ def _long_precision(lists: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def holdout_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """AP@5 of every held-out booking under each strategy."""
-    searches = read_records(spark, data_dir, "searches")
-    return _long_precision(holdout_lists(searches))
+    return _long_precision(holdout_lists(read_table(spark, data_dir, "searches")))
 
 
 def recommender_holdout_map5(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@5 per strategy; a single global aggregate, so every strategy has a row even with no queries."""
-    searches = read_records(spark, data_dir, "searches")
-    lists = holdout_lists(searches)
+    lists = holdout_lists(read_table(spark, data_dir, "searches"))
     aps = [single_truth_precision(F.col(ITEM), F.col(s), TOP_K).alias(s) for s in STRATEGIES]
     scored = lists.select(*aps)
     summary = scored.agg(F.count(F.lit(1)).alias("queries"),
