@@ -62,3 +62,12 @@ def test_ingest_roundtrip(spark):
     assert out.count() == raw.select("search_id").distinct().count()
     assert out.columns == raw.columns
     assert out.exceptAll(raw.distinct()).count() == 0
+
+
+def test_first_distinct_survives_many_copies(spark):
+    from tablelearn.plans.search_log import first_distinct
+    # Made-up rows: the smallest key arrives 30 times, far more than the first prefix holds.
+    rows = [(1, "a")] * 30 + [(k, "x") for k in range(2, 10)] + [(3, "x")] * 3
+    df = spark.createDataFrame(rows, "search_id long, v string")
+    out = [r["search_id"] for r in first_distinct(df, "search_id", 5).orderBy("search_id").collect()]
+    assert out == [1, 2, 3, 4, 5]
