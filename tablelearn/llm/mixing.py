@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tablelearn.llm.tables import stored
 from tablelearn.llm.words import WORD_PATTERN, word_count
 
 BLOCK_WORDS = 128
@@ -114,7 +115,7 @@ def document_pieces(placed: DataFrame) -> DataFrame:
 
 def _mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pieces of all documents with their source's size and target, and the slots."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     named = targets.select(F.col("source").alias("__source"), "source_size", "target")
     placed = laid_out(sized).join(named, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
