@@ -25,14 +25,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return numeric_names(df.schema, exclude)
 
 
-def _unpivot_row(names: Sequence[str], fields: dict[str, Column]) -> Column:
-    """An array of one struct per column name, for exploding a one-row summary into rows."""
-    return F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column"),
-                 *[expr(name).alias(key) for key, expr in fields.items()])
-        for i, name in enumerate(names)]))
-
-
 def table_profile(df: DataFrame, count_alias: str = "non_null", count_nulls: bool = False) -> DataFrame:
     """Per column in table order: position, column, type, rows and non-null (or null) count.
 
@@ -74,6 +66,9 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], buc
     sketch = counts.groupBy("column").agg(
         F.percentile_approx("value", probs, 10 * buckets).alias("bounds")).collect()
     bounds = {r["column"]: sorted(set(r["bounds"])) for r in sketch}
+    if not bounds:
+        counts.unpersist()
+        return {c: dict.fromkeys(qs) for c in cols}
     bounds_map = F.create_map(*[x for c, b in bounds.items()
                                 for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in b]))])
     bucketed = counts.withColumn(
@@ -157,9 +152,9 @@ def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], relative_erro
     known = df.where(F.col(col).isNotNull())
     summary = known.agg(F.count(F.lit(1)).alias("known"),
                         F.percentile_approx(F.col(col), list(qs), accuracy).alias("values"))
-    pairs = F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("values").alias("value")))
-    return summary.select("known", pairs.alias("p")).select(
-        F.col("p.q").alias("q"), "known", F.col("p.value").cast("double").alias("value"))
+    wanted = F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("place", "q")
+    return summary.select("known", "values", wanted).select(
+        "q", "known", F.get("values", F.col("place")).cast("double").alias("value"))
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
@@ -194,8 +189,8 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     bounds = known.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"))
     lo, hi = known.agg(F.min("x")).scalar(), known.agg(F.max("x")).scalar()
     nbins = F.when(lo == hi, F.lit(1)).otherwise(F.lit(bins))
-    width = (hi - lo) / nbins
-    bin_no = F.when(width == 0, F.lit(1)).otherwise(F.least(F.floor((F.col("x") - lo) / width) + 1, nbins))
+    # multiplied before it is divided, so that whole numbers on an edge fall into the bin that starts there
+    bin_no = F.when(lo == hi, F.lit(1)).otherwise(F.least(F.floor((F.col("x") - lo) * nbins / (hi - lo)) + 1, nbins))
     counts = known.groupBy(bin_no.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.where(F.col("n") > 0).select(
         "lo", "hi",
@@ -298,10 +293,6 @@ def crosstab_counts(df: DataFrame, row: str, col: str, levels: Sequence[str]) ->
     return df.groupBy(row).agg(*[F.count(F.when(F.col(col) == lvl, 1)).alias(lvl) for lvl in levels])
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).count().orderBy(F.desc("count"), F.asc(col))
-
-
 _DUCK_TYPES = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
                "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END")
 

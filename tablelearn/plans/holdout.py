@@ -13,10 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.lists import single_truth_precision
+from tablelearn.functions.lists import average_precision_at_k, merge_ranked_lists, single_truth_precision
+from tablelearn.operators.ranking import (
+    group_item_set,
+    lookup_items,
+    most_frequent_list,
+    ranked_lists,
+    top_scored_items,
+    weighted_item_score,
+)
 from tablelearn.operators.sampling import sample_entities, temporal_part
 from tablelearn.functions.scalars import hash_uniform_sql
 from tablelearn.plans.recommend import ITEM, MERGE_SQL, TOP_K, recommend_lists, tier_join_sql, tier_lists_sql
+from tablelearn.session import new_output_dir
 from tablelearn.sources.tables import distinct_records, read_records, read_table
 
 SAMPLE_USERS = 10_000
@@ -95,6 +104,39 @@ def recommender_holdout_map5(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("queries", rows.alias("r")).select("r.strategy", "queries", "r.map5")
 
 
+def user_lists(searches: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per user with later bookings: the booked clusters ``truth`` and each strategy's list.
+
+    ``searches`` holds each event once.  ``personal`` ranks the clusters of the user's own history,
+    ``popular`` is the same for everyone, and ``merged`` fills the personal list up with it.
+    """
+    part = temporal_part(F.col("date_time"), PERIODS)
+    popular = most_frequent_list(searches, ITEM, k)
+    scored = weighted_item_score(searches.where(part == "train"), ["user_id"], ITEM)
+    personal = ranked_lists(top_scored_items(scored, ["user_id"], ITEM, k), ["user_id"], ITEM, alias="personal")
+    truth = group_item_set(searches.where((part == "holdout") & (F.col("is_booking") == 1)), ["user_id"], ITEM, "truth")
+    return lookup_items(truth, personal, ["user_id"], "personal").select(
+        "user_id", "truth", popular.alias("popular"), "personal", merge_ranked_lists(F.col("personal"), popular, k=k).alias("merged"))
+
+
+def user_holdout_map5(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """AP@5 of each strategy for every user, against all clusters the user booked later.
+
+    The rows are written once, and each strategy's mean over its users beside them.
+    """
+    names = ["popular", "personal", "merged"]
+    lists = user_lists(read_records(spark, data_dir, "searches"))
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("predicted")) for s in names])).alias("s")
+    scores = lists.select("user_id", "truth", each).select(
+        "s.strategy", "user_id", F.size("truth").cast("long").alias("truths"), "s.predicted",
+        average_precision_at_k(F.col("truth"), F.col("s.predicted"), TOP_K).alias("ap"))
+    base = new_output_dir(spark, "user_holdout_map5", output_dir)
+    scores.write.parquet(f"{base}/users")
+    scores = spark.read.parquet(f"{base}/users")
+    scores.groupBy("strategy").agg(F.count(F.lit(1)).alias("users"), F.avg("ap").alias("map5")).write.parquet(f"{base}/summary")
+    return scores
+
+
 _SAMPLE_SQL = f"""h AS (SELECT DISTINCT * FROM searches),
 users AS (SELECT user_id FROM (SELECT DISTINCT user_id FROM h WHERE user_id IS NOT NULL)
           ORDER BY {hash_uniform_sql(SAMPLE_SEED, 'user_id')}, user_id LIMIT {SAMPLE_USERS}),

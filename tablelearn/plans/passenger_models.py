@@ -29,7 +29,7 @@ from tablelearn.operators.classify import (
     linear_vote,
     predicted_labels,
     save_model,
-    sized_for_iteration,
+    rebalanced,
 )
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, rule_features
@@ -42,12 +42,10 @@ PENALTY_C = 1.0
 L1_TOL = 1e-6
 FOREST_TREES = 100
 FOREST_SEED = 1912
-# MLlib's deepest tree; the forest is meant to grow without a depth limit.
+# MLlib's deepest tree; the forests are meant to grow without a depth limit.
 FOREST_MAX_DEPTH = 30
 AGE_TREES = 2000
 AGE_SEED = 0
-# Four low-cardinality predictors; depth 8 keeps 2000 trees affordable.
-AGE_MAX_DEPTH = 8
 AGE_PREDICTORS = ["Fare", "Parch", "SibSp", "Pclass"]
 BAGS = 20
 BAG_SHARE = 0.8
@@ -83,7 +81,7 @@ def fit_rule_logistic(train: DataFrame):
     """L2 logistic regression (C = 1) of survival on the nine rule-based features."""
     rows = _rule_rows(train)
     n = rows.count()
-    rows = sized_for_iteration(rows, n).persist()
+    rows = rebalanced(rows).persist()
     try:
         return fit_logistic(rows, PENALTY_C, n, penalty="l2")
     finally:
@@ -139,9 +137,10 @@ def fit_age_model(train: DataFrame):
     """Random forest regressor (2000 trees, as sub-forests) of Age on fare (null as 0), Parch, SibSp and Pclass
     of known-age rows."""
     known = _age_predictors(train).where(F.col("Age").isNotNull())
-    rows = known.select(F.col("Age").cast("double").alias("Age"), assemble(known, AGE_PREDICTORS)).persist()
+    # every partition keeps statistics of all tree nodes, so few full ones beat many small ones
+    rows = rebalanced(known.select(F.col("Age").cast("double").alias("Age"), assemble(known, AGE_PREDICTORS))).persist()
     try:
-        return fit_forest_regressor(rows, "Age", AGE_TREES, AGE_SEED, AGE_MAX_DEPTH)
+        return fit_forest_regressor(rows, "Age", AGE_TREES, AGE_SEED, FOREST_MAX_DEPTH)
     finally:
         rows.unpersist()
 
@@ -194,7 +193,7 @@ def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
     rows = train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, IMPUTED_FEATURES),
                         *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []))
     counts = rows.agg(F.count(F.lit(1)), F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()
-    rows = sized_for_iteration(rows, counts[0]).persist()
+    rows = rebalanced(rows).persist()
     try:
         return fit_logistic(rows, PENALTY_C, float(counts[1] or 0), penalty="l1", tol=L1_TOL, weight_col=weight_col)
     finally:
@@ -203,8 +202,8 @@ def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
 
 def passenger_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coefficient per feature and the intercept of an L1 logistic regression (C = 1)."""
-    train, _ = imputed_training_rows(spark, data_dir)
-    train = train.persist()
+    passengers = read_records(spark, data_dir, "passengers")
+    train = imputed_features(passengers, "train", fit_age_model(passengers), (LABEL,)).persist()
     try:
         model = fit_l1_logistic(train)
     finally:

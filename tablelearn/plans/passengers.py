@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.functions.scalars import hash_uniform_sql, positive_sum_flag, presence_flag, threshold_category, truncate_to_int
-from tablelearn.operators.encode import one_hot_named, population_moments, standardized
+from tablelearn.operators.encode import levels_present, one_hot_named, population_moments, standardized
 from tablelearn.operators.impute import (
     fill_value,
     median_value,
@@ -192,10 +192,8 @@ ONE_HOT_COLUMNS = ["Cabin_No", "Cabin_Yes", "Embarked_C", "Embarked_Q", "Embarke
 
 
 def learned_passenger_levels(train: DataFrame) -> dict[str, list]:
-    """Category levels seen in the training passengers (cabin presence is always No/Yes)."""
-    from tablelearn.operators.encode import learn_levels
-    return {"Embarked": learn_levels(train, "Embarked"), "Sex": learn_levels(train, "Sex"),
-            "Pclass": learn_levels(train, "Pclass")}
+    """Listed category levels seen in the training passengers (cabin presence is always No/Yes)."""
+    return levels_present(train, {"Embarked": ["C", "Q", "S"], "Sex": ["female", "male"], "Pclass": [1, 2, 3]})
 
 
 def one_hot_columns(levels: dict[str, list]) -> list:
@@ -337,7 +335,7 @@ def _histogram_sql(col: str, bins: int) -> str:
     return f"""
 WITH {_P}, v AS (SELECT trunc({col})::DOUBLE AS x FROM p WHERE {col} IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, CASE WHEN min(x) = max(x) THEN 1 ELSE {bins} END AS nb FROM v),
-c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(floor((x - b.lo) / ((b.hi - b.lo) / b.nb)) + 1, b.nb) END
+c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(floor((x - b.lo) * b.nb / (b.hi - b.lo)) + 1, b.nb) END
              AS bin, count(*) AS cnt FROM v, b GROUP BY 1),
 g AS (SELECT unnest(range(1, nb + 1)) AS bin, lo, hi, nb FROM b WHERE n > 0)
 SELECT g.bin::INT AS bin, lo + (g.bin - 1) * ((hi - lo) / nb) AS lower,

@@ -8,7 +8,6 @@ master may fall back to a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,16 +67,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_output_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A folder that no earlier run used, below ``root`` or the checkpoint root."""
     base = root.rstrip("/") if root else checkpoint_root(spark) + "/tablelearn-output"
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Plain filesystem path for a ``file:`` URI (used by local-only helpers)."""
-    return os.path.abspath(_strip_scheme(path)) if path.startswith("file:") else path

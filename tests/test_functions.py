@@ -18,13 +18,10 @@ AP_CASES = [
 
 
 def brute_ap(actual, predicted, k):
-    predicted = predicted[:k]
-    score, hits = 0.0, 0
-    for i, p in enumerate(predicted):
-        if p in actual and p not in predicted[:i]:
-            hits += 1
-            score += hits / (i + 1)
-    return score / min(len(actual), k) if actual else 0.0
+    """Ranks at which true items first appear; the j-th of them adds j / rank."""
+    first_ranks = {item: rank for rank, item in reversed(list(enumerate(predicted[:k], start=1)))}
+    found = sorted(first_ranks[item] for item in set(actual) & set(first_ranks))
+    return sum(j / rank for j, rank in enumerate(found, start=1)) / max(1, min(len(actual), k))
 
 
 @pytest.mark.parametrize("actual,predicted,k,expected", AP_CASES)
@@ -46,15 +43,15 @@ def test_average_precision_random_against_brute_force(spark):
 
 
 def test_dedupe_and_merge(spark):
-    df = spark.createDataFrame([([1, 2, 2, 3, 2, 5, 4], [7], [3, 7, 9], [1, 3, 2, 4, 5])],
+    df = spark.createDataFrame([([8, 6, 8, 9, 6, 11], [7], [3, 7, 9], [1, 3, 2, 4, 5])],
                                "s array<int>, a array<int>, b array<int>, c array<int>")
     row = df.select(lists.dedupe_list(F.col("s")).alias("d"),
                     lists.dedupe_list(F.col("s"), lambda x: x % 2).alias("parity"),
                     lists.merge_ranked_lists(F.col("a"), F.col("b"), F.col("c")).alias("m"),
                     lists.merge_ranked_lists(F.lit(None).cast("array<int>"), F.col("a")).alias("n"),
                     lists.format_list(F.col("a")).alias("f")).first()
-    assert row["d"] == [1, 2, 3, 5, 4]
-    assert row["parity"] == [1, 2]
+    assert row["d"] == [8, 6, 9, 11]
+    assert row["parity"] == [8, 9]
     assert row["m"] == [7, 3, 9, 1, 2]
     assert row["n"] == [7]
     assert row["f"] == "7"

@@ -8,11 +8,11 @@ from tests.conftest import scale_dir
 
 
 def test_select_matching_keeps_table_order_and_case(spark):
-    # A made-up row whose column names resemble the passenger features.
-    df = spark.createDataFrame([(1, 2.0, 3, 4, 5.0)], "PassengerId int, Age_scaled double, Cabin_No int, cabin_x int, "
-                                                  "Fare_scaled double")
-    out = select_matching(df, "Age_.*|Cabin_.*|Fare_.*", keep=["PassengerId"])
-    assert out.columns == ["PassengerId", "Age_scaled", "Cabin_No", "Fare_scaled"]
+    # A made-up row whose column names differ in case.
+    df = spark.createDataFrame([(1, 2.0, 3, 4, 5.0)], "PassengerId int, Room_size double, Deck_A int, deck_b int, "
+                                                  "Price double")
+    out = select_matching(df, "(Room|Deck)_\\w+|Price", keep=["PassengerId"])
+    assert out.columns == ["PassengerId", "Room_size", "Deck_A", "Price"]
 
 
 def test_composite_key_text(spark):
