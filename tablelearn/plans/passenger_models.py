@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.functions.scalars import hash_uniform, poisson_draw, presence_flag
 from tablelearn.operators.classify import (
+    ForestEnsemble,
     assemble,
     fit_forest,
     fit_forest_regressor,
@@ -33,7 +35,7 @@ from tablelearn.operators.classify import (
 )
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, rule_features
-from tablelearn.session import new_output_dir
+from tablelearn.session import checkpoint_root, new_output_dir
 from tablelearn.sources.csv import write_and_reload, write_csv
 from tablelearn.sources.tables import read_records
 
@@ -145,6 +147,25 @@ def fit_age_model(train: DataFrame):
         rows.unpersist()
 
 
+def age_model(train: DataFrame):
+    """The age model of these passengers, fitted once and then loaded by every job that needs it.
+
+    Models are kept in the shared folder under a hash of the rows they learn from, so changed rows get a new fit.
+    """
+    spark = train.sparkSession
+    row = train.agg(F.count("Age"), F.bit_xor(F.xxhash64("PassengerId", "Age", *AGE_PREDICTORS))).first()
+    path = f"{checkpoint_root(spark)}/tablelearn-models/age-{AGE_TREES}-{FOREST_MAX_DEPTH}-{row[0]}-{row[1] or 0:x}"
+    try:
+        # written last, so a model that was cut short isn't used
+        saved = spark.read.schema("parts int, folder string").json(f"{path}/complete").first()
+        return ForestEnsemble.load(saved["folder"], saved["parts"])
+    except AnalysisException:
+        model = fit_age_model(train)
+        folder = model.save(new_output_dir(spark, "age-model"))
+        spark.createDataFrame([(len(model.models), folder)], "parts int, folder string").write.mode("ignore").json(f"{path}/complete")
+        return model
+
+
 def with_model_ages(df: DataFrame, model) -> DataFrame:
     """``df`` with null ages replaced by the model's prediction and an ``imputed`` flag."""
     scored = model.predict(_age_predictors(df).withColumn("features", assemble(df, AGE_PREDICTORS)))
@@ -156,7 +177,7 @@ def with_model_ages(df: DataFrame, model) -> DataFrame:
 def passenger_age_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """PassengerId, Age (known or predicted) and imputed, for both tables."""
     train = read_records(spark, data_dir, "passengers")
-    model = fit_age_model(train)
+    model = age_model(train)
     parts = [with_model_ages(read_records(spark, data_dir, name), model).select("PassengerId", "Age", "imputed")
              for name in ["passengers", "passenger_queries"]]
     return parts[0].unionByName(parts[1])
@@ -179,7 +200,7 @@ def imputed_features(df: DataFrame, split: str, age_model, carry: tuple = ()) ->
 
 def imputed_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     train = read_records(spark, data_dir, "passengers")
-    model = fit_age_model(train)
+    model = age_model(train)
     test = read_records(spark, data_dir, "passenger_queries")
     return imputed_features(train, "train", model, (LABEL,)), imputed_features(test, "test", model)
 
@@ -203,7 +224,7 @@ def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
 def passenger_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coefficient per feature and the intercept of an L1 logistic regression (C = 1)."""
     passengers = read_records(spark, data_dir, "passengers")
-    train = imputed_features(passengers, "train", fit_age_model(passengers), (LABEL,)).persist()
+    train = imputed_features(passengers, "train", age_model(passengers), (LABEL,)).persist()
     try:
         model = fit_l1_logistic(train)
     finally:
