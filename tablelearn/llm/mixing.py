@@ -91,7 +91,8 @@ def drawn_slots(targets: DataFrame) -> DataFrame:
     sources = sources.withColumn("first", F.sum("slots").over(order) - F.col("slots")).withColumn(
         "total", F.sum("slots").over(W.partitionBy()))
     runs = sources.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_RUN).cast("long"))))
-    spread = runs.repartition("first", "run")
+    # by number, as adaptive execution would merge these few small rows into one task
+    spread = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first", "run")
     each = spread.withColumn("k", F.explode(F.sequence("run", F.least(F.col("run") + _RUN, F.col("slots")) - 1)))
     turn = F.floor(F.col("k") / F.col("blocks"))
     at = permuted(F.col("first") + F.col("k"), F.col("total"), F.lit("slots"))
@@ -123,7 +124,8 @@ def _mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _at_block(slots: DataFrame) -> tuple[DataFrame, Column]:
-    renamed = slots.withColumnsRenamed({"source": "__source", "block": "__block"})
+    # slots grow out of a few rows, so the planner takes them for small and would broadcast them
+    renamed = slots.withColumnsRenamed({"source": "__source", "block": "__block"}).hint("merge")
     return renamed, F.col("source").eqNullSafe(F.col("__source")) & (F.col("block") == F.col("__block"))
 
 
