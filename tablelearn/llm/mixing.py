@@ -70,14 +70,18 @@ def cycled_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
 
 
 def laid_out(docs: DataFrame) -> DataFrame:
-    """Add the position ``start`` of each document (doc_id, source, size) among its source's words."""
+    """Add the position ``start`` of each document (doc_id, source, content, size) among its source's words.
+
+    ``place`` tells apart documents that share an id, or have none, and start at the same word.
+    """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(LAYOUT_PARTS))
     before = W.rowsBetween(W.unboundedPreceding, -1)
     parts = docs.groupBy("source", part.alias("part")).agg(F.sum("size").alias("words"))
     starts = parts.select(F.col("source").alias("__source"), F.col("part").alias("__part"), F.coalesce(
         F.sum("words").over(W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("__start"))
-    own = W.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
-    rows = docs.withColumn("part", part).withColumn("start", F.coalesce(F.sum("size").over(own), F.lit(0)))
+    own = W.partitionBy("source", "part").orderBy("doc_id", "size", "content")
+    rows = docs.withColumn("part", part).withColumn("place", F.row_number().over(own)).withColumn(
+        "start", F.coalesce(F.sum("size").over(own.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
     joined = rows.join(starts, F.col("source").eqNullSafe(F.col("__source")) & (F.col("part") == F.col("__part")))
     return joined.withColumn("start", F.col("start") + F.col("__start")).drop("part", "__source", "__part", "__start")
 
@@ -114,9 +118,14 @@ def document_pieces(placed: DataFrame) -> DataFrame:
     return rows.withColumn("first_word", first - F.col("start")).withColumn("n_words", last - first)
 
 
+def _content() -> Column:
+    """Tells apart documents that share an id or have none."""
+    return F.xxhash64("source", "text")
+
+
 def _mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pieces of all documents with their source's size and target, and the slots."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", _content().alias("content"), word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(cycled_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     named = targets.select(F.col("source").alias("__source"), "source_size", "target")
     placed = laid_out(sized).join(named, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
@@ -132,20 +141,21 @@ def _at_block(slots: DataFrame) -> tuple[DataFrame, Column]:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents' texts as the mix takes them, with the columns of ``docs``.
 
-    ``docs`` has doc_id, text and source, and rows that share a doc_id are copies.  A document has a
+    ``docs`` has doc_id, text and source; rows that share all three are copies.  A document has a
     row for each pass that takes words of it: its text if the pass takes all, else the taken runs of
     words, in order, joined by spaces.  Documents without words and those that no slot takes have
     none.  A column ``n_chars`` is counted anew.
     """
     pieces, slots = _mix(docs)
     slots, same_block = _at_block(slots)
-    taken = (pieces.join(slots, same_block).groupBy("doc_id", "start", "size", "turn")
+    taken = (pieces.join(slots, same_block).groupBy("doc_id", "content", "place", "start", "size", "turn")
              .agg(F.sum("n_words").alias("__taken"), F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("__runs"))
-             .select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), "__taken", "__runs"))
+             .select(F.col("doc_id").alias("__id"), F.col("content").alias("__same"), F.col("size").alias("__size"), "__taken", "__runs"))
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))
     parts = F.flatten(F.transform("__runs", lambda r: F.slice(words, r["first_word"].cast("int") + 1, r["n_words"].cast("int"))))
     text = F.when(F.col("__taken") == F.col("__size"), F.col("text")).otherwise(F.array_join(parts, " "))
-    rows = docs.dropDuplicates(["doc_id"]).join(taken, F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("text", text)
+    once = docs.withColumn("__content", _content()).dropDuplicates(["doc_id", "__content"])
+    rows = once.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__content") == F.col("__same"))).withColumn("text", text)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)
@@ -156,5 +166,5 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces, slots = _mix(spark.read.parquet(f"{data_dir}/documents.parquet"))
     slots, same_block = _at_block(slots.groupBy("source", "block").count())
     taken = F.coalesce(F.sum(F.col("n_words") * F.col("count")), F.lit(0))
-    return (pieces.join(slots, same_block, "left").groupBy("doc_id", "source", "start", "size", "source_size", "target")
+    return (pieces.join(slots, same_block, "left").groupBy("doc_id", "source", "content", "place", "start", "size", "source_size", "target")
             .agg(taken.alias("taken")).select("doc_id", "size", "source_size", "target", "taken", "source"))

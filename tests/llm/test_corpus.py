@@ -122,6 +122,14 @@ def test_mix_meets_its_targets(spark, tmp_path):
     assert taken == {r["doc_id"]: r["taken"] for r in rows if r["taken"]}
 
 
+def test_mix_tells_documents_without_an_own_id_apart(spark, tmp_path):
+    docs = [(None, "a b c", "s"), (None, "d e", "s"), (None, None, "s"), (None, None, "s"), (1, "f", "s"), (1, "g h i j", "s"), (1, "g h i j", "s")]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r["taken"] for r in mixing.document_mix(spark, str(tmp_path)).collect()) == [0, 0, 1, 2, 3, 4, 4]
+    assert sorted(r["text"] for r in mixing.mixed_documents(table).collect()) == ["a b c", "d e", "f", "g h i j", "g h i j"]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     # Made-up records; the replica has a changed, a missing and an added one.
     records = spark.range(3000).select(F.floor(F.col("id") / 1000).alias("archive"), "id", F.repeat(F.lit("x"), (F.col("id") % 400).cast("int")).alias("record"))
