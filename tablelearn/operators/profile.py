@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,78 +42,66 @@ def table_profile(df: DataFrame, count_alias: str = "non_null", count_nulls: boo
     return summary.select(rows.alias("r")).select("r.*")
 
 
-def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, value) rows for the non-null values of ``cols``, as doubles."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-                                for c in cols]))
-    return df.select(pairs.alias("p")).select("p.column", "p.value").where(F.col("value").isNotNull())
-
-
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], buckets: int = 128) -> dict:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], accuracy: int = 10_000) -> dict:
     """Linearly interpolated quantiles at rank q x (n - 1) of each column's non-null values.
 
-    Distributed selection: values are counted per (column, value), cut into
-    value-range buckets from an approximate sketch, and only the buckets that
-    hold a wanted rank are sorted, each in its own task.  Returns
+    Every wanted rank is cornered between two values.  A sketch proposes closer ones, and a count
+    of the values below them tells on which side the rank lies.  Each turn divides the values left
+    by thousands, so a few scans do for any table, and no value is shuffled or sorted.  Returns
     ``{column: {q: value}}`` (None for a column without values).
     """
     if not cols:
         return {}
-    spark = df.sparkSession
-    counts = _long_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.persist()
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = counts.groupBy("column").agg(
-        F.percentile_approx("value", probs, 10 * buckets).alias("bounds")).collect()
-    bounds = {r["column"]: sorted(set(r["bounds"])) for r in sketch}
-    if not bounds:
-        counts.unpersist()
-        return {c: dict.fromkeys(qs) for c in cols}
-    bounds_map = F.create_map(*[x for c, b in bounds.items()
-                                for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in b]))])
-    bucketed = counts.withColumn(
-        "bucket", F.size(F.filter(F.element_at(bounds_map, F.col("column")), lambda b: F.col("value") > b)))
-    sizes = {}
-    for r in bucketed.groupBy("column", "bucket").agg(F.sum("n").alias("size")).collect():
-        sizes.setdefault(r["column"], {})[r["bucket"]] = r["size"]
-    wanted, plan = [], {}
-    for c in cols:
-        if c not in sizes:
-            continue
-        order = sorted(sizes[c])
-        total = sum(sizes[c].values())
-        offsets, acc = {}, 0
-        for b in order:
-            offsets[b] = acc
-            acc += sizes[c][b]
-        for q in qs:
-            pos = q * (total - 1)
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                bucket = max(b for b in order if offsets[b] <= rank)
-                wanted.append((c, int(bucket), int(rank - offsets[bucket]), int(rank)))
-            plan[(c, q)] = pos
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    sizes = values.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    places = {(c, q): q * (sizes[c] - 1) for c in cols if sizes[c] for q in qs}
+    ranks = {(c, r) for (c, _), place in places.items() for r in (math.floor(place), math.ceil(place))}
+    found = _values_at_ranks(values, ranks, sizes, accuracy)
+
+    def interpolated(c: str, place: float) -> float:
+        low, high = found[c, math.floor(place)], found[c, math.ceil(place)]
+        return low + (place - math.floor(place)) * (high - low)
+
+    return {c: {q: interpolated(c, places[c, q]) if sizes[c] else None for q in qs} for c in cols}
+
+
+def _values_at_ranks(values: DataFrame, ranks: set[tuple[str, int]], sizes: dict[str, int], accuracy: int) -> dict:
+    """The value at each (column, rank), ranks counted from 0."""
     found = {}
-    if wanted:
-        targets = spark.createDataFrame(wanted, "column string, bucket int, local bigint, rank bigint")
-        w = Window.partitionBy("column", "bucket").orderBy("value")
-        scoped = bucketed.join(F.broadcast(targets.select("column", "bucket").distinct()), ["column", "bucket"])
-        cum = scoped.withColumn("cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        hits = cum.join(F.broadcast(targets), ["column", "bucket"]).where(
-            (F.col("cum") - F.col("n") <= F.col("local")) & (F.col("local") < F.col("cum")))
-        for r in hits.select("column", "rank", "value").collect():
-            found[(r["column"], r["rank"])] = r["value"]
-    counts.unpersist()
-    out = {}
-    for c in cols:
-        out[c] = {}
-        for q in qs:
-            if (c, q) not in plan:
-                out[c][q] = None
-                continue
-            pos = plan[(c, q)]
-            lo, hi = found[(c, math.floor(pos))], found[(c, math.ceil(pos))]
-            out[c][q] = lo + (pos - math.floor(pos)) * (hi - lo)
-    return out
+    # (column, rank): the values it lies between, the number of values up to the lower one, and of those between
+    cornered = {(c, r): (None, None, 0, sizes[c]) for c, r in ranks}
+    while cornered:
+        spans: dict[tuple, list[int]] = {}
+        for (c, r), span in cornered.items():
+            spans.setdefault((c, *span), []).append(r)
+        sketches = []
+        for i, ((c, low, high, before, size), wanted) in enumerate(spans.items()):
+            inside = F.lit(True) if low is None else F.col(c) > low
+            inside = inside if high is None else inside & (F.col(c) < high)
+            slack = 2 * size / accuracy if 2 * size > accuracy else 0
+            shares = [min(max((r - before + 0.5 + side) / size, 0.0), 1.0) for r in wanted for side in (-slack, slack)]
+            sketches.append(F.percentile_approx(F.when(inside, F.col(c)), shares, accuracy).alias(str(i)))
+        near = values.agg(*sketches).first()
+        proposed = {(span[0], r): near[i][2 * k:2 * k + 2] for i, (span, wanted) in enumerate(spans.items()) for k, r in enumerate(wanted)}
+        cuts = sorted({(c, v) for (c, _), pair in proposed.items() for v in pair})
+        counts = values.agg(*[F.count(F.when(test, 1)) for c, v in cuts for test in (F.col(c) < v, F.col(c) <= v)]).first()
+        below = {cut: (counts[2 * i], counts[2 * i + 1]) for i, cut in enumerate(cuts)}
+        left = {}
+        for (c, r), (low, high, before, size) in cornered.items():
+            end = before + size
+            for v in proposed[c, r]:
+                under, up_to = below[c, v]
+                if under <= r < up_to:
+                    found[c, r] = v
+                    break
+                if r < under:
+                    high, end = v, under
+                    break
+                low, before = v, up_to
+            if (c, r) not in found:
+                left[c, r] = (low, high, before, end - before)
+        cornered = left
+    return found
 
 
 DESCRIBE_SCHEMA = T.StructType([

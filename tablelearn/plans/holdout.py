@@ -24,7 +24,7 @@ from tablelearn.operators.ranking import (
 )
 from tablelearn.operators.sampling import sample_entities, temporal_part
 from tablelearn.functions.scalars import hash_uniform_sql
-from tablelearn.plans.recommend import ITEM, MERGE_SQL, TOP_K, recommend_lists, tier_join_sql, tier_lists_sql
+from tablelearn.plans.recommend import DESTINATION, EXACT_KEYS, ITEM, MERGE_SQL, TOP_K, recommend_lists, tier_join_sql, tier_lists_sql
 from tablelearn.session import new_output_dir
 from tablelearn.sources.tables import distinct_records, read_records, read_table
 
@@ -61,7 +61,11 @@ def holdout_lists(raw: DataFrame, n: int = SAMPLE_USERS, seed: int = SAMPLE_SEED
     the whole log once.
     """
     searches = distinct_records(raw.select("search_id", ITEM), "search_id")
-    chosen = distinct_records(sample_entities(raw, "user_id", n, seed), "search_id")
+    used = raw.select("search_id", "user_id", "date_time", "is_booking", ITEM, DESTINATION, *EXACT_KEYS)
+    # written, as history and held-out bookings are read from it several times
+    folder = new_output_dir(raw.sparkSession, "holdout_sample")
+    distinct_records(sample_entities(used, "user_id", n, seed), "search_id").write.parquet(folder)
+    chosen = raw.sparkSession.read.schema(used.schema).parquet(folder)
     history = chosen.where(F.col("date_time") < F.lit(HISTORY_END).cast("timestamp_ntz"))
     holdout = chosen.where(
         (F.col("date_time") >= F.lit(HISTORY_END).cast("timestamp_ntz"))

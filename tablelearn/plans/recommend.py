@@ -82,22 +82,21 @@ def answer_queries(queries: DataFrame, exact: DataFrame, by_destination: DataFra
 
 
 def recommend_lists(history: DataFrame, queries: DataFrame, id_col: str = "id", k: int = TOP_K,
-                    popular_from: DataFrame | None = None, exact_from: DataFrame | None = None) -> DataFrame:
+                    popular_from: DataFrame | None = None, scored: DataFrame | None = None) -> DataFrame:
     """One row per query: the id, the three tiers and the merged list ``items``.
 
     ``history`` holds each event once.  ``popular_from`` names the events that
     rank the global fallback (default: the history, whose cluster totals are
-    then summed from the destination scores, so the events are aggregated
-    once for both tiers).  ``exact_from`` may give the history before
-    deduplication: the exact tier is a set of clusters, which repeated copies
-    of an event cannot change, so it needs no shuffle by event id.
+    then summed from the destination scores).  ``scored`` may give the
+    destination scores; the history may then repeat events, as only sets of
+    clusters are taken from it.
     """
-    scored = weighted_item_score(history, [DESTINATION], ITEM)
+    scored = scored if scored is not None else weighted_item_score(history, [DESTINATION], ITEM)
     if popular_from is None:
         popular = top_list(scored.groupBy(ITEM).agg(F.sum("rows").alias("rows")), ITEM, k)
     else:
         popular = most_frequent_list(popular_from, ITEM, k)
-    exact = exact_match_lists(exact_from if exact_from is not None else history, queries)
+    exact = exact_match_lists(history, queries)
     return answer_queries(queries, exact, destination_lists(history, k, scored), popular, id_col, k)
 
 
@@ -116,7 +115,10 @@ def recommend_hotel_clusters(spark: SparkSession, data_dir: str, output_dir: str
     """Five suggested clusters per search query, written as ``id,hotel_cluster`` CSV."""
     raw = read_table(spark, data_dir, "searches")
     queries = read_records(spark, data_dir, "search_queries")
-    rows = recommendation_rows(recommend_lists(distinct_records(raw, "search_id"), queries, exact_from=raw))
+    # written, as both the destination's and the overall best clusters come from it
+    scores = new_output_dir(spark, "destination_scores", output_dir)
+    weighted_item_score(distinct_records(raw, "search_id"), [DESTINATION], ITEM).write.parquet(scores)
+    rows = recommendation_rows(recommend_lists(raw, queries, scored=spark.read.parquet(scores)))
     path = new_output_dir(spark, "recommend_hotel_clusters", output_dir)
     return write_and_reload(spark, rows, path, RECOMMENDATION_SCHEMA)
 

@@ -4,9 +4,8 @@ All three process whatever has arrived, keep their progress in a checkpoint
 folder and can be stopped and restarted at any point:
 
 * cluster scores deduplicate events by ``search_id`` in the state store (no
-  watermark, so late and re-delivered rows are never dropped) and keep a
-  streaming aggregate whose complete result replaces the published table on
-  every batch;
+  watermark, so late and re-delivered rows are never dropped) and publish the
+  scores that each batch changed;
 * recommendations and digit predictions answer each micro-batch against a
   static side prepared once, and write the batch's answers as partition
   ``batch_id`` of the output table, so a replayed batch replaces its own rows.
@@ -35,7 +34,6 @@ from tablelearn.sources.tables import distinct_records, read_table
 from tablelearn.streaming.sources import (
     prepared_table,
     read_batches,
-    read_latest_batch,
     run_until_caught_up,
     stream_table,
     write_batch,
@@ -45,39 +43,48 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep large keyed state (every id seen so far) in RocksDB on local disk instead of the JVM heap.
+def run_with_disk_backed_state(spark: SparkSession, writer) -> None:
+    """Run a stream with large keyed state (every id seen so far) in RocksDB on local disk, not in the JVM heap.
 
     Only the built-in in-memory provider is replaced; a provider chosen by the
-    cluster is kept.  The provider of a query is fixed by its first run.
+    cluster is kept.  The session's setting is restored for later streams.
     """
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+    if current is not None and not current.endswith("HDFSBackedStateStoreProvider"):
+        run_until_caught_up(writer)
+        return
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+    try:
+        run_until_caught_up(writer)
+    finally:
+        if current is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, current)
 
 
 def run_cluster_scores(spark: SparkSession, source_dir: str, checkpoint: str, table: str,
                        files_per_batch: int | None = None) -> None:
     """Consume the search log under ``source_dir`` and publish per (destination, cluster) scores to ``table``."""
-    use_disk_backed_state(spark)
     events = stream_table(spark, source_dir, "searches", files_per_batch) \
         .select("search_id", DESTINATION, ITEM, "is_booking")
     scores = weighted_item_score(events.dropDuplicates(["search_id"]), [DESTINATION], ITEM).drop("score_key", "rows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each batch adds a complete snapshot; the newest batch_id is the current table.
         write_batch(batch, table, batch_id)
 
-    writer = scores.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    run_until_caught_up(writer)
+    writer = scores.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    run_with_disk_backed_state(spark, writer)
 
 
 SCORES_SCHEMA = "srch_destination_id bigint, hotel_cluster int, bookings bigint, clicks bigint, score double"
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published scores."""
-    return read_latest_batch(spark, table, SCORES_SCHEMA)
+    """The latest published score of each destination and cluster."""
+    changes = read_batches(spark, table, f"{SCORES_SCHEMA}, batch_id int")
+    latest = F.max_by(F.struct("bookings", "clicks", "score"), "batch_id").alias("latest")
+    return changes.groupBy(DESTINATION, ITEM).agg(latest).select(DESTINATION, ITEM, "latest.*")
 
 
 def streaming_cluster_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +114,6 @@ def prepare_recommendation_tiers(spark: SparkSession, raw: DataFrame, folder: st
 def run_recommendations(spark: SparkSession, history_dir: str, query_dir: str, base: str,
                         files_per_batch: int | None = None) -> str:
     """Answer search queries arriving under ``query_dir``; returns the answers table path."""
-    use_disk_backed_state(spark)
     raw = read_table(spark, history_dir, "searches")
     exact, by_destination, popular = prepare_recommendation_tiers(spark, raw, f"{base}/tiers")
     answers = f"{base}/answers"
@@ -117,7 +123,7 @@ def run_recommendations(spark: SparkSession, history_dir: str, query_dir: str, b
         lists = answer_queries(batch, exact, by_destination, popular)
         write_batch(recommendation_rows(lists), answers, batch_id)
 
-    run_until_caught_up(queries.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
+    run_with_disk_backed_state(spark, queries.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
     return answers
 
 
@@ -131,7 +137,6 @@ def streaming_recommendations(spark: SparkSession, data_dir: str, output_dir: st
 def run_digit_predictions(spark: SparkSession, train_dir: str, query_dir: str, base: str,
                           files_per_batch: int | None = None) -> str:
     """Classify query images arriving under ``query_dir`` by five-neighbour vote; returns the predictions path."""
-    use_disk_backed_state(spark)
     raw = read_table(spark, train_dir, "digit_images")
     valid, malformed = split_malformed(raw, "pixels", WIDTH)
     prepared_table(spark, f"{base}/quarantine_training", lambda: malformed)
@@ -150,7 +155,7 @@ def run_digit_predictions(spark: SparkSession, train_dir: str, query_dir: str, b
         finally:
             batch.unpersist()
 
-    run_until_caught_up(images.writeStream.foreachBatch(classify).option("checkpointLocation", f"{base}/checkpoint"))
+    run_with_disk_backed_state(spark, images.writeStream.foreachBatch(classify).option("checkpointLocation", f"{base}/checkpoint"))
     return predictions
 
 
