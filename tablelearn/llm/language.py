@@ -41,12 +41,17 @@ def vocabulary(text: str | None) -> bytes:
 def learn_dictionaries(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary per language from labelled texts; rows without text or language teach nothing.
 
-    Takes ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of their key, so what reaches
+    Takes ``SAMPLE_TEXTS`` texts of each language at most, chosen by a hash of their key, so what reaches
     the driver is bounded by the number of languages.  No labelled text gives no dictionary.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    # twice the rows wanted have a hash this low, so one language's rows don't meet in one task
+    counts = rows.groupBy(F.col(lang).alias("__lang")).agg(F.count("*").alias("__n"))
+    draw = F.xxhash64(key) / 2.0 ** 64 + 0.5
+    low = (rows.select(key, lang).join(F.broadcast(counts), F.col(lang) == F.col("__lang"))  # a row for each dictionary
+           .where(draw * F.col("__n") <= 2 * SAMPLE_TEXTS))
     order = W.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    picked = (rows.select(key, lang).withColumn("__rank", F.row_number().over(order))
+    picked = (low.withColumn("__rank", F.row_number().over(order))
               .where(F.col("__rank") <= SAMPLE_TEXTS).select(key).collect())
     sample = rows.where(F.col(key).isin([r[0] for r in picked])).select(lang, text, key)
     share = DICTIONARY_BYTES // 16  # no text fills a dictionary alone
