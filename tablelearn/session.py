@@ -67,7 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_root(spark: SparkSession, root: str | None = None) -> str:
+    """The folder below which jobs write: ``root``, or one below the checkpoint root."""
+    return root.rstrip("/") if root else checkpoint_root(spark) + "/tablelearn-output"
+
+
 def new_output_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A folder that no earlier run used, below ``root`` or the checkpoint root."""
-    base = root.rstrip("/") if root else checkpoint_root(spark) + "/tablelearn-output"
-    return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark, root)}/{job}-{uuid.uuid4().hex[:12]}"

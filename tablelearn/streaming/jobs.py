@@ -8,12 +8,13 @@ folder and can be stopped and restarted at any point:
   scores that each batch changed;
 * recommendations and digit predictions answer each micro-batch against a
   static side prepared once, and write the batch's answers as partition
-  ``batch_id`` of the output table, so a replayed batch replaces its own rows.
+  ``batch_id`` of the output table, where a replayed batch supersedes its own
+  earlier rows.  They rely on unique query ids and keep no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import binarize, split_malformed
@@ -94,16 +95,27 @@ def streaming_cluster_scores(spark: SparkSession, data_dir: str, output_dir: str
     return current_scores(spark, f"{base}/scores")
 
 
+#: Folders that the exact-match table is divided into.
+EXACT_PARTS = 64
+
+
+def exact_part() -> Column:
+    """The folder of the exact-match table that holds a row's key."""
+    return F.pmod(F.xxhash64(*EXACT_KEYS), F.lit(EXACT_PARTS)).cast("int").alias("part")
+
+
 def prepare_recommendation_tiers(spark: SparkSession, raw: DataFrame, folder: str, k: int = TOP_K):
     """Write the exact-key and destination tiers once and return them with the popular list.
 
     ``raw`` is the history as delivered: the exact tier is a set of clusters
     and reads it directly, while the counted tiers read it once per event.
     The popular list is ``k`` items, so it travels as a constant; the two tier
-    tables are read back from storage by every batch.
+    tables are read back from storage by every batch.  The exact tier is
+    divided by ``part``, so that a batch reads only the parts it asks for.
     """
     history = distinct_records(raw, "search_id")
-    exact = prepared_table(spark, f"{folder}/exact", lambda: group_item_set(raw, EXACT_KEYS, ITEM, alias="exact"))
+    exact = prepared_table(spark, f"{folder}/exact", lambda: group_item_set(raw, EXACT_KEYS, ITEM, alias="exact").select(
+        "*", exact_part()).hint("rebalance", F.col("part")), "part")
     by_destination = prepared_table(spark, f"{folder}/destination", lambda: destination_lists(history, k))
     counts = prepared_table(spark, f"{folder}/popular", lambda: most_frequent_items(history, ITEM, k))
     top = [r[ITEM] for r in counts.orderBy("rank").collect()]
@@ -117,13 +129,14 @@ def run_recommendations(spark: SparkSession, history_dir: str, query_dir: str, b
     raw = read_table(spark, history_dir, "searches")
     exact, by_destination, popular = prepare_recommendation_tiers(spark, raw, f"{base}/tiers")
     answers = f"{base}/answers"
-    queries = stream_table(spark, query_dir, "search_queries", files_per_batch).dropDuplicates(["id"])
+    queries = stream_table(spark, query_dir, "search_queries", files_per_batch)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        lists = answer_queries(batch, exact, by_destination, popular)
+        parts = [r["part"] for r in batch.select(exact_part()).distinct().collect()]
+        lists = answer_queries(batch, exact.where(F.col("part").isin(parts)).drop("part"), by_destination, popular)
         write_batch(recommendation_rows(lists), answers, batch_id)
 
-    run_with_disk_backed_state(spark, queries.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
+    run_until_caught_up(queries.writeStream.foreachBatch(answer).option("checkpointLocation", f"{base}/checkpoint"))
     return answers
 
 
@@ -143,7 +156,7 @@ def run_digit_predictions(spark: SparkSession, train_dir: str, query_dir: str, b
     train = prepared_table(spark, f"{base}/training", lambda: valid.select(
         "image_id", "label", binarize(F.col("pixels")).alias("features")))
     predictions, quarantine = f"{base}/predictions", f"{base}/quarantine"
-    images = stream_table(spark, query_dir, "digit_queries", files_per_batch).dropDuplicates(["image_no"])
+    images = stream_table(spark, query_dir, "digit_queries", files_per_batch)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -155,7 +168,7 @@ def run_digit_predictions(spark: SparkSession, train_dir: str, query_dir: str, b
         finally:
             batch.unpersist()
 
-    run_with_disk_backed_state(spark, images.writeStream.foreachBatch(classify).option("checkpointLocation", f"{base}/checkpoint"))
+    run_until_caught_up(images.writeStream.foreachBatch(classify).option("checkpointLocation", f"{base}/checkpoint"))
     return predictions
 
 

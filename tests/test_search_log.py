@@ -64,6 +64,16 @@ def test_ingest_roundtrip(spark):
     assert out.exceptAll(raw.distinct()).count() == 0
 
 
+def test_ingest_replaces_the_earlier_table_of_its_run(spark, tmp_path):
+    S.search_log_ingest(spark, scale_dir("sf0.001"), str(tmp_path), "daily")
+    S.search_log_ingest(spark, scale_dir("sf0.001"), str(tmp_path), "other")
+    last = S.search_log_ingest(spark, scale_dir("odd"), str(tmp_path), "daily")
+    found = S.clean_search_log(spark, str(tmp_path), "daily")
+    assert found.count() == last.count() and found.exceptAll(last).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        S.clean_search_log(spark, str(tmp_path), "never")
+
+
 def test_first_distinct_survives_many_copies(spark):
     from tablelearn.plans.search_log import first_distinct
     # Made-up rows: the smallest key arrives 30 times, far more than the first prefix holds.

@@ -6,7 +6,7 @@ import pytest
 
 from tablelearn.plans import digits, recommend
 from tablelearn.streaming import jobs
-from tablelearn.streaming.sources import read_batches
+from tablelearn.streaming.sources import read_batches, write_batch
 from tests.conftest import assert_same_as_sql, rows_of, scale_dir
 
 CASES = [
@@ -78,6 +78,18 @@ def test_answers_are_emitted_once_across_restarts(spark, tmp_path):
     assert rows_of(out) == rows_of(recommend.recommend_hotel_clusters(spark, data_dir, str(tmp_path / "batch")))
 
 
+def test_a_replayed_batch_supersedes_its_earlier_rows(spark, tmp_path):
+    table = str(tmp_path / "answers")
+    assert read_batches(spark, table, "x long").collect() == []
+    for batch_id, rows in [(0, 4), (10, 2), (0, 3)]:
+        write_batch(spark.range(rows).withColumnRenamed("id", "x"), table, batch_id)
+    # a version without its completion marker was cut off while being written
+    spark.range(9).withColumnRenamed("id", "x").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=10/version=9999999999999999999")
+    got = read_batches(spark, table, "x long")
+    assert sorted((r["batch_id"], r["x"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (10, 0), (10, 1)]
+
+
 def test_digit_stream_restart_and_quarantine(spark, tmp_path):
     data_dir = scale_dir("sf0.01")
     source = str(tmp_path / "source")
