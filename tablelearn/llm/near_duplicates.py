@@ -32,7 +32,7 @@ BAND = 4
 #: Documents compared with one another in one task.
 GROUP = 1024
 #: Shingles that a task looks up for a whole group at once.
-SLICE = 4096
+SLICE = 1024
 
 _ROUND_BITS = np.uint64(8)  # 2 * BINS rounds
 
@@ -86,14 +86,15 @@ def _similar(sets: list[np.ndarray]) -> np.ndarray:
     owner, item = owner[of_shared], number[item[of_shared]]
     order = np.argsort(item, kind="stable")
     owner, item = owner[order], item[order]
-    common = np.zeros((len(sets), len(sets)), np.float64)
+    common = np.zeros((len(sets), len(sets)), np.int32)
     for first in range(0, int(shared.sum()), SLICE):
         i, j = np.searchsorted(item, [first, first + SLICE])
         present = np.zeros((len(sets), SLICE), np.float32)
         present[owner[i:j], item[i:j] - first] = 1
-        common += present @ present.T
+        np.add(common, present @ present.T, out=common, casting="unsafe")
     np.fill_diagonal(common, sizes)
-    return 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    # row by row, as whole matrices of wide numbers would take most of the task's memory
+    return np.stack([100 * row.astype(np.int64) >= SIMILARITY_PERCENT * (size + sizes - row) for size, row in zip(sizes, common)])
 
 
 def _roots(rows: pd.DataFrame) -> pd.DataFrame:
@@ -108,7 +109,7 @@ def _roots(rows: pd.DataFrame) -> pd.DataFrame:
     place, before = np.arange(len(rows)), None
     while before is None or (place != before).any():
         before = place
-        place = np.where(linked, place[None, :], len(rows)).min(axis=1)
+        place = np.array([before[row].min() for row in linked])
     return rows[["centre", "part", "id"]].assign(root=rows["id"].to_numpy()[place])
 
 
