@@ -17,19 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.tables import stored
+from tablelearn.llm.words import search_words
 
 WINDOW = 10
 #: Item text searched for in one pass; a larger benchmark takes several passes over the documents.
 BLOCK_BYTES = 32 << 20
 
-_TO_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-
-
-def search_words(text: str | None) -> list[bytes]:
-    """The words that matching looks at."""
-    return (text or "").encode().translate(_TO_WORDS).split()
-
-
 class WindowSearch:
     """Search tables for windows of equal length."""
 

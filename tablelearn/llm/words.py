@@ -19,6 +19,14 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SEGMENT = 1 << 20
 
 
+_SEARCHED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+
+
+def search_words(text: str | None) -> list[bytes]:
+    """The words that searches compare: runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
+    return (text or "").encode().translate(_SEARCHED).split()
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
