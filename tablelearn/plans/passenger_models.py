@@ -14,19 +14,20 @@ Predictions are written as ``PassengerId,Survived`` CSV files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.functions.scalars import hash_uniform, poisson_draw, presence_flag
+from tablelearn.operators.trees import Boosting, Trial, binned, binned_counts, fitted_nodes, forest_means, held_out_scores, quantile_cuts
 from tablelearn.operators.classify import (
-    ForestEnsemble,
     assemble,
     fit_forest,
-    fit_forest_regressor,
     fit_logistic,
     linear_vote,
     predicted_labels,
@@ -34,8 +35,8 @@ from tablelearn.operators.classify import (
     rebalanced,
 )
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
-from tablelearn.plans.passengers import RULE_FEATURES, rule_features
-from tablelearn.session import checkpoint_root, new_output_dir
+from tablelearn.plans.passengers import RULE_FEATURES, passenger_folds, rule_features
+from tablelearn.session import new_output_dir
 from tablelearn.sources.csv import write_and_reload, write_csv
 from tablelearn.sources.tables import read_records
 
@@ -49,6 +50,7 @@ FOREST_MAX_DEPTH = 30
 AGE_TREES = 2000
 AGE_SEED = 0
 AGE_PREDICTORS = ["Fare", "Parch", "SibSp", "Pclass"]
+AGE_BINS = 100
 BAGS = 20
 BAG_SHARE = 0.8
 BAG_SEED = 2017
@@ -129,63 +131,89 @@ def passenger_rule_forest(spark: SparkSession, data_dir: str, output_dir: str |
     return _fit_save_predict(spark, data_dir, output_dir, "passenger_rule_forest", fit_rule_forest)
 
 
-# Model-imputed features.
+# Boosted trees on the rule-based features, tuned over a grid.
 
-def _age_predictors(df: DataFrame) -> DataFrame:
-    return df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(0.0)))
+GRID_RATES, GRID_DEPTHS, GRID_WEIGHTS, GRID_TREES = (0.05, 0.1, 0.15), (5, 8), (3, 11), (100, 300, 500, 800)
+GRID_SEED = 1337
+# Age and fare take 32 bins each and the flags two, so a fit reads at most some 100,000 combinations.
+GRID_BINS = 32
 
 
-def fit_age_model(train: DataFrame):
-    """Random forest regressor (2000 trees, as sub-forests) of Age on fare (null as 0), Parch, SibSp and Pclass
-    of known-age rows."""
-    known = _age_predictors(train).where(F.col("Age").isNotNull())
-    # every partition keeps statistics of all tree nodes, so few full ones beat many small ones
-    rows = rebalanced(known.select(F.col("Age").cast("double").alias("Age"), assemble(known, AGE_PREDICTORS))).persist()
-    try:
-        return fit_forest_regressor(rows, "Age", AGE_TREES, AGE_SEED, FOREST_MAX_DEPTH)
-    finally:
-        rows.unpersist()
+def grid_scores(train: DataFrame, folds: DataFrame, n_folds: int = 5, trees: Sequence[int] = GRID_TREES) -> tuple[DataFrame, list, list[tuple]]:
+    """Held-out accuracy of every setting (a mean over the folds), with the binned records and the cuts."""
+    cuts = quantile_cuts(train, RULE_FEATURES, GRID_BINS)
+    counts = binned_counts(train.join(folds, "PassengerId"), RULE_FEATURES, cuts, LABEL, F.col("fold")).persist()
+    grid = list(product(GRID_RATES, GRID_DEPTHS, GRID_WEIGHTS))
+    trials = [Trial(boosting(*setting, max(trees)), fold) for setting in grid for fold in range(n_folds)]
+    scores = held_out_scores(counts, trials, trees).where("held > 0").withColumn("setting", F.floor(F.col("trial") / n_folds))
+    means = {(r["setting"], r["rounds"]): r["mean"] for r in
+             scores.groupBy("setting", "rounds").agg(F.avg(F.col("correct") / F.col("held")).alias("mean")).collect()}
+    return counts, cuts, [(*setting, n, means.get((i, n), 0.0)) for i, setting in enumerate(grid) for n in trees]
 
 
-def age_model(train: DataFrame):
-    """The age model of these passengers, fitted once and then loaded by every job that needs it.
+def boosting(rate: float, depth: int, weight: float, trees: int) -> Boosting:
+    return Boosting(rate, depth, weight, trees, row_share=0.9, feature_share=0.5, seed=GRID_SEED)
 
-    Models are kept in the shared folder under a hash of the rows they learn from, so changed rows get a new fit.
+
+def passenger_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of 48 boosted-tree settings; the best is fitted on all passengers and saved.
+
+    A fit with the most trees also scores the smaller numbers of trees, so 60 fits serve 240 combinations of setting
+    and fold.  The saved model is a table of nodes, read by ``BoostedTrees``.
     """
-    spark = train.sparkSession
-    row = train.agg(F.count("Age"), F.bit_xor(F.xxhash64("PassengerId", "Age", *AGE_PREDICTORS))).first()
-    path = f"{checkpoint_root(spark)}/tablelearn-models/age-{AGE_TREES}-{FOREST_MAX_DEPTH}-{row[0]}-{row[1] or 0:x}"
-    try:
-        # written last, so a model that was cut short isn't used
-        saved = spark.read.schema("parts int, folder string").json(f"{path}/complete").first()
-        return ForestEnsemble.load(saved["folder"], saved["parts"])
-    except AnalysisException:
-        model = fit_age_model(train)
-        folder = model.save(new_output_dir(spark, "age-model"))
-        spark.createDataFrame([(len(model.models), folder)], "parts int, folder string").write.mode("ignore").json(f"{path}/complete")
-        return model
+    train = rule_features(read_records(spark, data_dir, "passengers"), "train", carry=[LABEL]).persist()
+    counts, cuts, rows = grid_scores(train, passenger_folds(spark, data_dir))
+    best = max(rows, key=lambda row: row[-1])  # the first of equals
+    fitted_nodes(counts, boosting(*best[:4]), cuts).write.parquet(f"{new_output_dir(spark, 'passenger_grid_search', output_dir)}/model")
+    counts.unpersist()
+    train.unpersist()
+    return spark.createDataFrame([(*row, row is best) for row in rows],
+                                 "learning_rate double, max_depth int, min_child_weight int, trees int, mean_accuracy double, best boolean")
 
 
-def with_model_ages(df: DataFrame, model) -> DataFrame:
-    """``df`` with null ages replaced by the model's prediction and an ``imputed`` flag."""
-    scored = model.predict(_age_predictors(df).withColumn("features", assemble(df, AGE_PREDICTORS)))
-    return scored.select(*[c for c in df.columns if c != "Age"],
-                         F.coalesce(F.col("Age").cast("double"), F.col("prediction")).alias("Age"),
-                         F.col("Age").isNull().alias("imputed"))
+# Model-imputed features.
+
+def _age_bins(df: DataFrame, cuts: list[list[float]]) -> Column:
+    return binned([F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in AGE_PREDICTORS], cuts)
+
+
+class AgeModel:
+    """Ages that a forest of 2000 trees predicts from fare (null as 0), Parch, SibSp and Pclass.
+
+    The forest learns from the known ages of ``train``.  It is asked once for every combination of the binned
+    predictors that occurs in ``tables`` without an age, and its answers are stored.
+    """
+
+    def __init__(self, train: DataFrame, tables: Sequence[DataFrame]):
+        spark = train.sparkSession
+        known = train.where(F.col("Age").isNotNull())
+        filled = known.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in AGE_PREDICTORS])
+        self.cuts = quantile_cuts(filled, AGE_PREDICTORS, AGE_BINS)
+        asked = [t.where(F.col("Age").isNull()).select(_age_bins(t, self.cuts).alias("bins")) for t in tables]
+        means = forest_means(known.select(_age_bins(known, self.cuts).alias("bins"), "Age"), reduce(DataFrame.unionByName, asked),
+                             "Age", AGE_TREES, AGE_SEED)
+        path = new_output_dir(spark, "age-model")
+        means.write.parquet(path)
+        self.means = spark.read.parquet(path)
+
+    def fill(self, df: DataFrame) -> DataFrame:
+        """``df`` with null ages replaced by the model's prediction and an ``imputed`` flag."""
+        bins = F.when(F.col("Age").isNull(), _age_bins(df, self.cuts))
+        joined = df.withColumn("bins", bins).join(self.means, "bins", "left")
+        return joined.select(*[c for c in df.columns if c != "Age"], F.coalesce(F.col("Age").cast("double"), F.col("prediction")).alias("Age"),
+                             F.col("Age").isNull().alias("imputed"))
 
 
 def passenger_age_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """PassengerId, Age (known or predicted) and imputed, for both tables."""
-    train = read_records(spark, data_dir, "passengers")
-    model = age_model(train)
-    parts = [with_model_ages(read_records(spark, data_dir, name), model).select("PassengerId", "Age", "imputed")
-             for name in ["passengers", "passenger_queries"]]
-    return parts[0].unionByName(parts[1])
+    tables = [read_records(spark, data_dir, name) for name in ["passengers", "passenger_queries"]]
+    model = AgeModel(tables[0], tables)
+    return reduce(DataFrame.unionByName, [model.fill(t).select("PassengerId", "Age", "imputed") for t in tables])
 
 
-def imputed_features(df: DataFrame, split: str, age_model, carry: tuple = ()) -> DataFrame:
+def imputed_features(df: DataFrame, split: str, ages: AgeModel, carry: tuple = ()) -> DataFrame:
     """The fourteen features of one table; ages and fares scaled by that table's own moments."""
-    filled = with_model_ages(df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(0.0))), age_model)
+    filled = ages.fill(df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(0.0))))
     moments = population_moments(filled, ["Age", "Fare"])
     named = one_hot_named(presence_flag(F.col("Cabin")), ["No", "Yes"], "Cabin")
     named.update(one_hot_named(F.col("Embarked"), ["C", "Q", "S"], "Embarked"))
@@ -199,9 +227,8 @@ def imputed_features(df: DataFrame, split: str, age_model, carry: tuple = ()) ->
 
 
 def imputed_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    train = read_records(spark, data_dir, "passengers")
-    model = age_model(train)
-    test = read_records(spark, data_dir, "passenger_queries")
+    train, test = (read_records(spark, data_dir, name) for name in ["passengers", "passenger_queries"])
+    model = AgeModel(train, [train, test])
     return imputed_features(train, "train", model, (LABEL,)), imputed_features(test, "test", model)
 
 
@@ -224,7 +251,7 @@ def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
 def passenger_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coefficient per feature and the intercept of an L1 logistic regression (C = 1)."""
     passengers = read_records(spark, data_dir, "passengers")
-    train = imputed_features(passengers, "train", age_model(passengers), (LABEL,)).persist()
+    train = imputed_features(passengers, "train", AgeModel(passengers, [passengers]), (LABEL,)).persist()
     try:
         model = fit_l1_logistic(train)
     finally:
