@@ -2,7 +2,7 @@
 
 All windows of the benchmark items are sought at once.  A table over pairs of words says how far
 the search may skip when it meets them; most pairs occur in no window, so it reads about every
-ninth word.  A pair that ends a window leads to the few windows with that ending, and a direct
+ninth word.  A pair that ends a window leads to the windows with that ending, and a direct
 comparison confirms or refuses them.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
@@ -10,8 +10,9 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,60 +22,83 @@ from tablelearn.llm.words import search_words
 
 WINDOW = 10
 #: Item text searched for in one pass; a larger benchmark takes several passes over the documents.
-BLOCK_BYTES = 32 << 20
+#: The search tables take some 15 times as much in every Python worker.
+BLOCK_BYTES = 8 << 20
+#: Longer items are searched for in overlapping parts of so many windows.
+PART_WINDOWS = 100_000
+
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SPREAD = 0x9E3779B1
+
 
 class WindowSearch:
-    """Search tables for windows of equal length."""
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]], length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.skip = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.endings: dict[tuple[bytes, ...], dict[bytes, list]] = {}
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                pair = window[end - self.block:end]
-                self.shift[pair] = min(self.shift.get(pair, self.skip), length - end)
-            self.endings.setdefault(window[-self.block:], {}).setdefault(window[0], []).append((list(window), items))
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
-        """First word and items of each window found."""
-        end, n, shift, block, skip = self.length, len(words), self.shift, self.block, self.skip
+    """Search tables for all windows of ``length`` words in a list of texts.
+
+    The texts stand in one array of word numbers, and a window is its first place there.
+    """
+
+    def __init__(self, texts: Sequence[list[bytes]], length: int):
+        self.length, self.block = length, min(2, length)
+        self.known: dict[bytes, int] = {}
+        numbers = np.array([self.known.setdefault(w, len(self.known)) for text in texts for w in text], np.int64)
+        sizes = np.array([len(text) for text in texts])
+        ends = np.cumsum(sizes)
+        windows = np.concatenate([np.arange(end - size, end - length + 1) for end, size in zip(ends, sizes)]).astype(np.int32)
+        self.text_ends, self.numbers = ends, np.lib.stride_tricks.sliding_window_view(numbers.astype(np.int32), length)
+        self.mask = (1 << max(8, int(2 * len(numbers)).bit_length())) - 1
+        pairs = self._place(numbers[:len(numbers) - self.block + 1], numbers[self.block - 1:])
+        shift = np.full(self.mask + 1, length - self.block + 1, np.uint8)
+        for left in range(length - self.block, -1, -1):  # words of the window after the pair, the fewest last
+            shift[pairs[windows + (length - self.block - left)]] = left
+        self.shift = shift.tobytes()
+        ending = pairs[windows + length - self.block]
+        order = np.argsort(ending, kind="stable")
+        self.endings, self.windows = ending[order].astype(np.int32), windows[order]
+
+    def _place(self, first, second):
+        """Place of a pair of words in the tables; other pairs may share it."""
+        return (first * _SPREAD + second * 31) & self.mask
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+        """First word of each window found, and the texts that have it."""
+        end, n, block, shift, known = self.length, len(words), self.block, self.shift, self.known.get
+        skip = self.length - block + 1
         while end <= n:
-            pair = tuple(words[end - block:end])
-            if step := shift.get(pair, skip):
+            first, second = known(words[end - block]), known(words[end - 1])
+            if first is None or second is None:
+                end += skip
+                continue
+            place = self._place(first, second)
+            if step := shift[place]:
                 end += step
                 continue
-            start = end - self.length
-            for window, items in self.endings[pair].get(words[start], ()):
-                if words[start:end] == window:
-                    yield start, items
+            wanted = [known(word, -1) for word in words[end - self.length:end]]
+            same = self.windows[slice(*np.searchsorted(self.endings, [place, place + 1]))]
+            same = same[(self.numbers[same] == wanted).all(axis=1)]
+            if len(same):
+                yield end - self.length, np.unique(np.searchsorted(self.text_ends, same, "right"))
             end += 1
 
 
-def item_windows(items: list[tuple[str, str | None]]) -> dict[int, dict[tuple[bytes, ...], set[str]]]:
-    """Items by window, by window length.  An item of fewer than ``WINDOW`` words is one window."""
-    found: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item, text in items:
-        words = search_words(text)
-        size = min(WINDOW, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            found.setdefault(size, {}).setdefault(tuple(words[i:i + size]), set()).add(item)
-    return found
+def window_searches(texts: Sequence[list[bytes]]) -> Iterator[tuple[WindowSearch, np.ndarray]]:
+    """A search for the windows of ``WINDOW`` words and one for each length of shorter texts, with the texts' places."""
+    lengths = np.array([min(WINDOW, len(text)) for text in texts])
+    for length in sorted(set(lengths) - {0}):
+        own = np.flatnonzero(lengths == length)
+        yield WindowSearch([texts[i] for i in own], int(length)), own
 
 
-def _searched(docs: DataFrame, text: str, items: list[tuple[str, str | None]], name: str) -> DataFrame:
+def _searched(docs: DataFrame, text: str, items: list[tuple[str, str]], name: str) -> DataFrame:
     @F.pandas_udf("n_words long, hits array<int>, items array<string>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        searches = [WindowSearch(windows, length) for length, windows in item_windows(items).items()]
+        searches = list(window_searches([search_words(item) for _, item in items]))
 
         def one(value: str | None) -> tuple[int, list[int], list[str]]:
             words, hits, names = search_words(value), set(), set()
-            for search in searches:
-                for start, found_items in search.occurrences(words):
+            for search, own in searches:
+                for start, texts in search.occurrences(words):
                     hits.update(range(start, start + search.length))
-                    names |= found_items
+                    names.update(items[i][0] for i in own[texts])
             return len(words), sorted(hits), sorted(names)
 
         for texts in batches:
@@ -83,6 +107,14 @@ def _searched(docs: DataFrame, text: str, items: list[tuple[str, str | None]], n
     return docs.withColumn(name, found(text))
 
 
+def _parts(items: DataFrame) -> DataFrame:
+    """Items as (item, part, text), long ones in parts that overlap so that each window lies in one."""
+    words = F.array_remove(F.split("text", _BETWEEN_WORDS), "")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)), F.lit(PART_WINDOWS))
+    return items.withColumn("words", words).select("item", "words", F.explode(starts).alias("part")).select(
+        "item", "part", F.array_join(F.slice("words", F.col("part") + 1, PART_WINDOWS + WINDOW - 1), " ").alias("text"))
+
+
 def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                item_text: str = "text", name: str = "found") -> DataFrame:
     """Add to each document where it repeats benchmark items, as struct ``name``.
@@ -91,21 +123,25 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     ``items``: ids of the items found, as sorted strings.  Null or blank documents and items match
     nothing; an item with a null id is ignored.  Equal items are all reported.
     """
-    known = items.where(F.col(item_id).isNotNull() & F.col(item_text).isNotNull())
-    size = known.agg(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
+    parts = _parts(items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).dropna())
+    size = parts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-size // BLOCK_BYTES))
-    for k in range(passes):
-        part = known.where(F.pmod(F.xxhash64(item_id), F.lit(passes)) == k)
-        rows = [(r[0], r[1]) for r in part.select(F.col(item_id).cast("string"), item_text).collect()]
-        if not k:
-            docs = _searched(docs, text, rows, name)
-            continue
-        docs = _searched(stored(docs, "decontamination"), text, rows, "__more")
-        merged = F.struct(F.col(f"{name}.n_words").alias("n_words"),
-                          F.array_sort(F.array_union(f"{name}.hits", "__more.hits")).alias("hits"),
-                          F.array_sort(F.array_union(f"{name}.items", "__more.items")).alias("items"))
-        docs = docs.withColumn(name, merged).drop("__more")
-    return docs
+
+    def block(k: int) -> list[tuple[str, str]]:
+        return [(r["item"], r["text"]) for r in parts.where(F.pmod(F.xxhash64("item", "part"), F.lit(passes)) == k).collect()]
+
+    if passes == 1:
+        return _searched(docs, text, block(0), name)
+    # The documents are written once, with a number each; a pass only writes what it found.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    found = [stored(_searched(rows.select("__row", text), text, block(k), "__found").select("__row", "__found.*"), "benchmark-items") for k in range(passes)]
+    together = found[0]
+    for more in found[1:]:
+        together = together.unionByName(more)
+    merged = together.groupBy("__row").agg(F.struct(
+        F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).alias(name))
+    return rows.drop(name).join(merged, "__row").drop("__row")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

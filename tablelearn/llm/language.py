@@ -4,14 +4,16 @@ Each language has a dictionary of its own words.  A text is encoded with zstanda
 dictionary, used as raw content, and belongs to the language that makes it smallest.  A narrow
 margin to the next language marks the answer as unsure.
 
-Texts are reduced to their distinct lower-case words, in order of first use, so that repetition,
-markup and capitals don't drown the vocabulary; every word of the text takes part.
+Texts are reduced to their words in lower case, so that digits, markup and capitals don't count.  Every word
+takes part, as often as the text has it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 import zstandard
@@ -33,16 +35,27 @@ MIN_MARGIN = 0.02
 _LETTERS = regex.compile(r"\p{L}+")
 
 
-def vocabulary(text: str | None) -> bytes:
-    """The distinct words of a text, lower-cased, in order; empty if it has no letter."""
-    return " ".join(dict.fromkeys(_LETTERS.findall((text or "").lower()))).encode()
+def letters(text: str | None) -> list[str]:
+    """The words of a text, lower-cased; none if it has no letter."""
+    return _LETTERS.findall((text or "").lower())
+
+
+def excerpt(words: list[str], place: float, size: int) -> bytes:
+    """Whole words of ``size`` bytes at most, from ``place`` (0 to 1) of a text on, or all its words if they are fewer."""
+    lengths = np.cumsum([len(word.encode()) + 1 for word in words])
+    if not words or lengths[-1] <= size:
+        return " ".join(words).encode()
+    first = int(np.searchsorted(lengths, place * (lengths[-1] - size)))
+    last = int(np.searchsorted(lengths, (lengths[first - 1] if first else 0) + size, "right"))
+    return " ".join(words[first:last]).encode()
 
 
 def learn_dictionaries(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary per language from labelled texts; rows without text or language teach nothing.
 
-    Takes ``SAMPLE_TEXTS`` texts of each language at most, chosen by a hash of their key, so what reaches
-    the driver is bounded by the number of languages.  No labelled text gives no dictionary.
+    Takes ``SAMPLE_TEXTS`` texts of each language at most, chosen by a hash of their key, and from each an equal
+    share of the dictionary, from a place that the hash chooses too.  So what reaches the driver is bounded by the
+    number of languages.  No labelled text gives no dictionary.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     # twice the rows wanted have a hash this low, so one language's rows don't meet in one task
@@ -51,19 +64,19 @@ def learn_dictionaries(labelled: DataFrame, key: str = "doc_id", text: str = "te
     low = (rows.select(key, lang).join(F.broadcast(counts), F.col(lang) == F.col("__lang"))  # a row for each dictionary
            .where(draw * F.col("__n") <= 2 * SAMPLE_TEXTS))
     order = W.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    picked = (low.withColumn("__rank", F.row_number().over(order))
-              .where(F.col("__rank") <= SAMPLE_TEXTS).select(key).collect())
+    picked = low.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= SAMPLE_TEXTS).select(key, lang).collect()
+    shares = {name: DICTIONARY_BYTES // n for name, n in Counter(r[1] for r in picked).items()}
     sample = rows.where(F.col(key).isin([r[0] for r in picked])).select(lang, text, key)
-    share = DICTIONARY_BYTES // 16  # no text fills a dictionary alone
 
     @F.pandas_udf("binary")
-    def words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: vocabulary(t)[:share])
+    def words(texts: pd.Series, languages: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([excerpt(letters(t), place, shares[name]) for t, name, place in zip(texts, languages, places)], dtype=object)
 
+    place = F.xxhash64(key, F.lit("place")) / 2.0 ** 64 + 0.5
     found: dict[str, list[bytes]] = {}
-    for row in sample.select(lang, words(text).alias("words")).orderBy(lang, F.xxhash64(key), key).toLocalIterator():
+    for row in sample.select(lang, words(text, lang, place).alias("words")).orderBy(lang, F.xxhash64(key), key).toLocalIterator():
         found.setdefault(row[0], []).append(bytes(row["words"]))
-    joined = {name: b" ".join(parts)[:DICTIONARY_BYTES] for name, parts in found.items()}
+    joined = {name: b" ".join(parts) for name, parts in found.items()}
     return {name: content for name, content in joined.items() if len(content) >= 8}  # zstandard's least
 
 
@@ -86,7 +99,7 @@ def identify_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
         encoders = [encoder(dictionaries[name]) for name in names]
 
         def best(value: str | None) -> tuple[str, float, bool]:
-            words = vocabulary(value)
+            words = " ".join(letters(value)).encode()
             if not words or not names:
                 return UNDETERMINED, 0.0, False
             pieces = [words[i:i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]

@@ -131,14 +131,14 @@ def test_mix_tells_documents_without_an_own_id_apart(spark, tmp_path):
 
 
 def test_audit_finds_exactly_the_damage(spark):
-    # Made-up records; the replica has a changed, a missing and an added one.
+    # Made-up records, some of them empty; the replica has a changed, a missing and an added one.
     records = spark.range(3000).select(F.floor(F.col("id") / 1000).alias("archive"), "id", F.repeat(F.lit("x"), (F.col("id") % 400).cast("int")).alias("record"))
     index = fixity.record_index(records)
-    replica = index.where("id <> 2500").withColumn("digest", F.when(F.col("id") == 1234, "damaged").otherwise(F.col("digest")))
-    extra = spark.createDataFrame([(0, 7, "new")], "archive long, offset long, digest string")
-    columns = ["archive", "offset", "digest"]
-    found = fixity.audit(index.where("length > 0").select(columns), replica.where("length > 0").select(columns).unionByName(extra))
-    places = index.where("id in (1234, 2500)").select("archive", "offset").collect()
-    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in places} | {(0, 7)}
-    assert fixity.audit(index.select(columns), index.select(columns)).count() == 0
-    assert fixity.audit(index.select(columns).limit(0), index.select(columns).limit(0)).count() == 0
+    added = spark.createDataFrame([(0, 7000, "new")], "archive long, id long, record string")
+    damaged = records.withColumn("record", F.when(F.col("id") == 1234, "damaged").otherwise(F.col("record")))
+    replica = fixity.record_index(damaged.where("id <> 2500").unionByName(added))
+    places = {r["id"]: r["offset"] for r in index.where("id in (1234, 2500)").collect()}
+    found = {(r["archive"], r["id"], r["offset"]) for r in fixity.audit(index, replica).collect()}
+    assert found == {(1, 1234, places[1234]), (2, 2500, places[2500]), (0, 7000, -1)}
+    assert fixity.audit(index, index).count() == 0
+    assert fixity.audit(index.limit(0), index.limit(0)).count() == 0
