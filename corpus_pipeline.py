@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.decontamination import find_items
+from tablelearn.llm.decontamination import WINDOW, find_items
 from tablelearn.llm.mixing import mixed_documents
 from tablelearn.llm.near_duplicates import near_duplicate_groups
 from tablelearn.llm.quality import quality_scores
 from tablelearn.llm.sharding import numbered, shard_records
 from tablelearn.llm.tables import stored
+from tablelearn.llm.words import word_count
 
 SHARDS = 16
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.  Those without an id can't be named, and stay."""
     scores = quality_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.join(scores.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -35,8 +36,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that repeat passages of the benchmark."""
-    found = find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), name="__found")
+    """Drop the documents that repeat passages of the benchmark.
+
+    Items shorter than a passage are left out, as their few words also stand in clean documents.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(word_count(F.col("text")) >= WINDOW)
+    found = find_items(docs, items, name="__found")
     return found.where(F.size("__found.hits") == 0).select(docs.columns)
 
 
