@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ from tablelearn.operators.classify import (
     save_model,
     rebalanced,
 )
+from tablelearn.operators.logistic import fit_l1_models
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, passenger_folds, rule_features
 from tablelearn.session import new_output_dir
@@ -54,8 +55,6 @@ AGE_BINS = 100
 BAGS = 20
 BAG_SHARE = 0.8
 BAG_SEED = 2017
-# Fits of small models are many short jobs; running them side by side keeps the cores busy.
-FIT_THREADS = 10
 
 IMPUTED_FEATURES = ["SibSp", "Parch", "Cabin_No", "Cabin_Yes", "Embarked_C", "Embarked_Q", "Embarked_S",
                     "Sex_female", "Sex_male", "Pclass_1", "Pclass_2", "Pclass_3", "Age_scaled", "Fare_scaled"]
@@ -237,55 +236,44 @@ def passenger_imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.drop(LABEL).unionByName(test)
 
 
-def fit_l1_logistic(train: DataFrame, weight_col: str | None = None):
-    rows = train.select(F.col(LABEL).cast("double").alias("label"), assemble(train, IMPUTED_FEATURES),
-                        *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []))
-    counts = rows.agg(F.count(F.lit(1)), F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()
-    rows = rebalanced(rows).persist()
+def fit_l1_logistic(train: DataFrame, weights: Column | None = None, models: int = 1) -> list[tuple[list[float], float]]:
+    """(coefficients, intercept) of each L1 logistic regression (C = 1) on the fourteen features.
+
+    ``weights`` is an array with a row's weight in each of the ``models``; without it, all rows count alike.
+    """
+    weights = F.array(F.lit(1.0)) if weights is None else weights
+    rows = rebalanced(train.select(F.col(LABEL).cast("double").alias("label"), F.array(*[F.col(c).cast("double") for c in IMPUTED_FEATURES]).alias("features"),
+                                   weights.cast("array<double>").alias("weights"))).persist()
     try:
-        return fit_logistic(rows, PENALTY_C, float(counts[1] or 0), penalty="l1", tol=L1_TOL, weight_col=weight_col)
+        fitted = fit_l1_models(rows, len(IMPUTED_FEATURES), models, PENALTY_C, L1_TOL)
     finally:
         rows.unpersist()
+    return [(list(map(float, m[:-1])), float(m[-1])) for m in fitted]
 
 
 def passenger_l1_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coefficient per feature and the intercept of an L1 logistic regression (C = 1)."""
     passengers = read_records(spark, data_dir, "passengers")
-    train = imputed_features(passengers, "train", AgeModel(passengers, [passengers]), (LABEL,)).persist()
-    try:
-        model = fit_l1_logistic(train)
-    finally:
-        train.unpersist()
-    rows = list(zip(IMPUTED_FEATURES, [float(w) for w in model.coefficients])) + [("intercept", float(model.intercept))]
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    [(coefficients, intercept)] = fit_l1_logistic(imputed_features(passengers, "train", AgeModel(passengers, [passengers]), (LABEL,)))
+    return spark.createDataFrame([*zip(IMPUTED_FEATURES, coefficients), ("intercept", intercept)], "feature string, coefficient double")
 
 
-def bagged_votes(train: DataFrame, test: DataFrame, bags: int = BAGS, seed: int = BAG_SEED) -> DataFrame:
-    """PassengerId, Survived (1 only if every model votes 1) and vote_share of ``bags`` L1 models.
+def bag_weights(bags: int = BAGS, seed: int = BAG_SEED) -> Column:
+    """How often each bag draws a passenger: Poisson(0.8) counts from a hash of (seed, bag, PassengerId), the distributed
+    form of drawing 80% of the rows with replacement."""
+    draws = F.transform(F.sequence(F.lit(0), F.lit(bags - 1)), lambda bag: hash_uniform(seed, bag, F.col("PassengerId")))
+    return F.transform(draws, lambda u: poisson_draw(u, BAG_SHARE))
 
-    Each model sees the training rows with Poisson(0.8) weights drawn from a
-    hash of (seed, model, PassengerId), the distributed form of drawing 80% of
-    the rows with replacement.  Fits run a few at a time on one cached frame;
-    the votes are then summed in a single projection of the query rows.
-    """
-    train = train.persist()
-    try:
-        # Build the cache once before the fits start, so concurrent fits read it instead of each recomputing it.
-        train.count()
-
-        def fit(m: int):
-            weighted = train.withColumn("_w", poisson_draw(hash_uniform(f"{seed}:{m}", F.col("PassengerId")),
-                                                           BAG_SHARE))
-            return fit_l1_logistic(weighted.where(F.col("_w") > 0), weight_col="_w")
-        with ThreadPoolExecutor(FIT_THREADS) as pool:
-            models = list(pool.map(fit, range(bags)))
-    finally:
-        train.unpersist()
-    votes = [linear_vote(list(m.coefficients), m.intercept, IMPUTED_FEATURES) for m in models]
-    total = votes[0]
-    for v in votes[1:]:
-        total = total + v
-    share = (total / F.lit(float(bags))).alias("vote_share")
+
+def mean_vote(models: Sequence[tuple[list[float], float]]) -> Column:
+    """The share of linear ``models`` that vote 1."""
+    votes = [linear_vote(coefficients, intercept, IMPUTED_FEATURES) for coefficients, intercept in models]
+    return reduce(Column.__add__, votes) / F.lit(float(len(votes)))
+
+
+def bagged_votes(train: DataFrame, test: DataFrame, bags: int = BAGS, seed: int = BAG_SEED) -> DataFrame:
+    """PassengerId, Survived (1 only if every model votes 1) and vote_share of ``bags`` L1 models, fitted together."""
+    share = mean_vote(fit_l1_logistic(train, bag_weights(bags, seed), bags)).alias("vote_share")
     return test.select("PassengerId", share).select(
         "PassengerId", F.floor(F.col("vote_share")).cast("int").alias(LABEL), "vote_share")
 
@@ -301,3 +289,43 @@ def passenger_bagged_logistic(spark: SparkSession, data_dir: str, output_dir: st
     votes = spark.read.parquet(f"{base}/votes")
     write_csv(votes.select("PassengerId", LABEL), f"{base}/predictions")
     return votes
+
+
+# Which classifier to submit.
+
+def compared_classifiers(rule_rows: DataFrame, imputed_rows: DataFrame, folds: DataFrame, n_folds: int = 5,
+                         forest_trees: int = FOREST_TREES, bags: int = BAGS) -> DataFrame:
+    """PassengerId, model and whether the model, fitted without the passenger's fold, predicts the passenger's label."""
+    rule, imputed = (rows.join(folds, "PassengerId").persist() for rows in [rule_rows, imputed_rows])
+    parts = []
+    for name, fit in [("rule_logistic", fit_rule_logistic), ("rule_forest", partial(fit_rule_forest, trees=forest_trees))]:
+        with ThreadPoolExecutor(n_folds) as pool:
+            models = list(pool.map(lambda fold: fit(rule.where(F.col("fold") != fold)), range(n_folds)))
+        for fold, model in enumerate(models):
+            held = rule.where(F.col("fold") == fold)
+            predicted = rule_predictions(model, held).withColumnRenamed(LABEL, "predicted")
+            parts.append(held.join(predicted, "PassengerId", "left").select("PassengerId", F.lit(name).alias("model"), LABEL, "predicted"))
+    # the bags of all folds are fitted together; a bag gives the passengers of its own fold no weight
+    none = F.array_repeat(F.lit(0), bags)
+    weights = F.concat(*[F.when(F.col("fold") != fold, F.col("bags")).otherwise(none) for fold in range(n_folds)])
+    models = fit_l1_logistic(imputed.withColumn("bags", bag_weights(bags)), weights, n_folds * bags)
+    for fold in range(n_folds):
+        vote = F.floor(mean_vote(models[fold * bags:(fold + 1) * bags])).cast("int")
+        parts.append(imputed.where(F.col("fold") == fold).select("PassengerId", F.lit("bagged_logistic").alias("model"), LABEL, vote.alias("predicted")))
+    return reduce(DataFrame.unionByName, parts).select(
+        "PassengerId", "model", F.coalesce(F.col("predicted") == F.col(LABEL), F.lit(False)).alias("correct"))
+
+
+def passenger_compare_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the two rule-based classifiers and the bagged one.
+
+    Every passenger is predicted once by each, from models fitted on the other four folds; the single predictions are stored.
+    """
+    passengers = read_records(spark, data_dir, "passengers")
+    imputed = imputed_features(passengers, "train", AgeModel(passengers, [passengers]), (LABEL,))
+    path = new_output_dir(spark, "passenger_compare_classifiers", output_dir)
+    compared_classifiers(rule_features(passengers, "train", carry=[LABEL]), imputed, passenger_folds(spark, data_dir)).write.parquet(path)
+    names = spark.createDataFrame([("rule_logistic",), ("rule_forest",), ("bagged_logistic",)], "model string")
+    counts = spark.read.parquet(path).groupBy("model").agg(F.count("*").alias("rows"), F.count_if("correct").alias("correct"))
+    filled = names.join(counts, "model", "left").fillna(0, ["rows", "correct"])
+    return filled.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")))
