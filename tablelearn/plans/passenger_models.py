@@ -3,12 +3,12 @@
 Two feature sets feed them:
 
 * the nine rule-based features (``passengers.rule_features``) feed an L2
-  logistic regression and a 100-tree random forest;
+  logistic regression and a 100-tree random forest grown on counted passengers;
 * fourteen imputed features -- ages predicted by a random forest regressor,
   one-hot categories and scaled age and fare -- feed an L1 logistic
   regression and a bag of 20 of them fitted on bootstrap weights.
 
-Models are MLlib estimators; only coefficients and trees reach the driver.
+Logistic regressions and forests are MLlib models; only coefficients and trees reach the driver.
 Predictions are written as ``PassengerId,Survived`` CSV files.
 """
 
@@ -27,7 +27,6 @@ from tablelearn.functions.scalars import hash_uniform, poisson_draw, presence_fl
 from tablelearn.operators.trees import Boosting, Trial, binned, binned_counts, fitted_nodes, forest_means, held_out_scores, quantile_cuts
 from tablelearn.operators.classify import (
     assemble,
-    fit_forest,
     fit_logistic,
     linear_vote,
     predicted_labels,
@@ -35,6 +34,7 @@ from tablelearn.operators.classify import (
     rebalanced,
 )
 from tablelearn.operators.logistic import fit_l1_models
+from tablelearn.operators.voting_forests import fit_voting_forest
 from tablelearn.operators.encode import one_hot_named, population_moments, standardized
 from tablelearn.plans.passengers import RULE_FEATURES, passenger_folds, rule_features
 from tablelearn.session import new_output_dir
@@ -48,6 +48,7 @@ FOREST_TREES = 100
 FOREST_SEED = 1912
 # MLlib's deepest tree; the forests are meant to grow without a depth limit.
 FOREST_MAX_DEPTH = 30
+FOREST_BINS = 64
 AGE_TREES = 2000
 AGE_SEED = 0
 AGE_PREDICTORS = ["Fare", "Parch", "SibSp", "Pclass"]
@@ -93,11 +94,8 @@ def fit_rule_logistic(train: DataFrame):
 
 def fit_rule_forest(train: DataFrame, trees: int = FOREST_TREES):
     """Random forest of ``trees`` fully grown trees on the nine rule-based features."""
-    rows = _rule_rows(train).persist()
-    try:
-        return fit_forest(rows, trees, FOREST_SEED, max_depth=FOREST_MAX_DEPTH, max_bins=64)
-    finally:
-        rows.unpersist()
+    return fit_voting_forest(train, RULE_FEATURES, LABEL, trees, FOREST_SEED, FOREST_MAX_DEPTH, FOREST_BINS,
+                             new_output_dir(train.sparkSession, "rule-forest"))
 
 
 def rule_predictions(model, test: DataFrame) -> DataFrame:
