@@ -147,7 +147,8 @@ def fit_voting_forest(train: DataFrame, features: Sequence[str], label: str, tre
                       path: str) -> RandomForestClassificationModel:
     """A forest that tells ``label`` 1 from 0 by the columns ``features``, stored at ``path``.
 
-    Each tree learns from a bootstrap sample; each node tries the root of the number of features.
+    Each tree learns from a bootstrap sample; each node tries the root of the number of features.  The forest predicts
+    the class that most of its trees predict, ties to 0, and its probabilities are shares of the trees.
     """
     spark, cuts = train.sparkSession, value_cuts(train, features, bins)
     nodes = _forest_nodes(train.select(binned([F.col(c) for c in features], cuts).alias("bins"), F.col(label).alias("label")), len(features), trees,
@@ -158,8 +159,10 @@ def fit_voting_forest(train: DataFrame, features: Sequence[str], label: str, tre
     split = F.struct(F.col("feature").alias("featureIndex"),
                      F.when(F.col("feature") >= 0, F.array(thresholds[F.col("feature")][F.col("last")])).otherwise(F.array().cast("array<double>"))
                      .alias("leftCategoriesOrThreshold"), F.lit(-1).alias("numCategories"))
-    node = F.struct(F.col("node").alias("id"), (F.col("ones") > F.col("others")).cast("double").alias("prediction"),
-                    (2 * F.col("ones") * F.col("others") / (weight * weight)).alias("impurity"), F.array("others", "ones").alias("impurityStats"),
+    vote = (F.col("ones") > F.col("others")).cast("double")
+    # MLlib adds up the class shares of all trees' leaves; with whole votes as shares, the class with most votes wins
+    node = F.struct(F.col("node").alias("id"), vote.alias("prediction"), (2 * F.col("ones") * F.col("others") / (weight * weight)).alias("impurity"),
+                    F.array(1 - vote, vote).alias("impurityStats"),
                     weight.cast("long").alias("rawCount"), "gain", F.col("low").alias("leftChild"), F.col("high").alias("rightChild"), split.alias("split"))
     nodes.select(F.col("tree").alias("treeID"), node.alias("nodeData")).write.parquet(f"{path}/data")
     settings = {"impurity": "gini", "maxBins": bins, "maxDepth": max_depth, "seed": seed}

@@ -29,8 +29,8 @@ from tablelearn.operators.classify import (
     assemble,
     fit_logistic,
     linear_vote,
-    predicted_labels,
     save_model,
+    scored_labels,
     rebalanced,
 )
 from tablelearn.operators.logistic import fit_l1_models
@@ -100,7 +100,7 @@ def fit_rule_forest(train: DataFrame, trees: int = FOREST_TREES):
 
 def rule_predictions(model, test: DataFrame) -> DataFrame:
     """PassengerId, Survived of a fitted rule-feature model (probability above 0.5 or majority vote)."""
-    return predicted_labels(model, test.select("PassengerId", assemble(test, RULE_FEATURES)), "PassengerId", LABEL)
+    return scored_labels(model, test.select("PassengerId", assemble(test, RULE_FEATURES)), "PassengerId", LABEL)
 
 
 def rule_logistic_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -294,7 +294,7 @@ def passenger_bagged_logistic(spark: SparkSession, data_dir: str, output_dir: st
 def compared_classifiers(rule_rows: DataFrame, imputed_rows: DataFrame, folds: DataFrame, n_folds: int = 5,
                          forest_trees: int = FOREST_TREES, bags: int = BAGS) -> DataFrame:
     """PassengerId, model and whether the model, fitted without the passenger's fold, predicts the passenger's label."""
-    rule, imputed = (rows.join(folds, "PassengerId").persist() for rows in [rule_rows, imputed_rows])
+    rule, imputed = (rebalanced(rows.join(folds, "PassengerId")).persist() for rows in [rule_rows, imputed_rows])
     parts = []
     for name, fit in [("rule_logistic", fit_rule_logistic), ("rule_forest", partial(fit_rule_forest, trees=forest_trees))]:
         with ThreadPoolExecutor(n_folds) as pool:

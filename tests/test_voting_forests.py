@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablelearn.operators import voting_forests as V
-from tablelearn.operators.classify import assemble, predicted_labels
+from tablelearn.operators.classify import assemble, predicted_labels, scored_labels
 
 
 def votes(tree, bins):
@@ -51,3 +51,11 @@ def test_forest_is_bounded_by_combinations_and_predicts_them(spark, tmp_path):
     assert len(model.trees) == 9 and all(tree.numNodes <= 2 * 12 - 1 for tree in model.trees)
     predicted = predicted_labels(model, rows.select("id", assemble(rows, ["a", "b"])), "id", "predicted")
     assert predicted.join(rows, "id").where("predicted <> label").count() == 0
+
+
+def test_forest_itself_predicts_what_most_trees_do(spark, tmp_path):
+    rows = spark.range(3000).select("id", (F.col("id") % 10).alias("a"), F.floor(F.col("id") / 10 % 6).alias("b")) \
+        .withColumn("label", (F.hash("id") % 2 == 0).cast("int"))
+    model = V.fit_voting_forest(rows, ["a", "b"], "label", 8, 5, 30, 64, str(tmp_path / "forest"))
+    asked = rows.select("id", assemble(rows, ["a", "b"]))
+    assert sorted(scored_labels(model, asked, "id").collect()) == sorted(predicted_labels(model, asked, "id").collect())
