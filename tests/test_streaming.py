@@ -101,3 +101,35 @@ def test_digit_stream_restart_and_quarantine(spark, tmp_path):
     out = read_batches(spark, jobs.run_digit_predictions(spark, data_dir, source, base, files_per_batch=1),
                        digits.PREDICTION_SCHEMA).select("ImageId", "Label")
     assert_same_as_sql(out, digits.DIGIT_KNN_PREDICT_SQL, data_dir)
+
+
+@pytest.mark.parametrize("chosen", [None, "true"])
+def test_scores_leave_state_rows_uncounted_unless_the_session_counts_them(spark, chosen):
+    seen = {}
+
+    class Writer:
+        """Stands for a stream: notes the session's settings when it starts."""
+
+        def trigger(self, availableNow):
+            return self
+
+        def start(self):
+            seen.update({key: spark.conf.get(key, None) for key in keys})
+            return self
+
+        def awaitTermination(self):
+            pass
+
+        def exception(self):
+            return None
+
+    keys = [jobs.STATE_PROVIDER_KEY, jobs.COUNT_STATE_ROWS_KEY]
+    if chosen:
+        spark.conf.set(jobs.COUNT_STATE_ROWS_KEY, chosen)
+    before = [spark.conf.get(key, None) for key in keys]
+    try:
+        jobs.run_with_disk_backed_state(spark, Writer())
+        assert [seen[key] for key in keys] == [jobs.ROCKSDB_STATE, chosen or "false"]
+        assert [spark.conf.get(key, None) for key in keys] == before
+    finally:
+        spark.conf.unset(jobs.COUNT_STATE_ROWS_KEY)
