@@ -37,18 +37,25 @@ def click_weights(searches: DataFrame, weights: Sequence[int] = range(0, 101, 5)
 
     ``searches`` holds each event once.  History and later bookings are counted side by side, so the rankings of all
     weights meet the bookings that they are judged by without a join.  Precision is summed in whole parts of a booking.
+
+    The counts of a destination are brought together before they are repeated for each weight, so the repeated rows are
+    ranked where they are.  The number of tasks is given, as adaptive execution would size them by the rows before that.
     """
     part, booked = temporal_part(F.col("date_time"), PERIODS), F.col("is_booking") == 1
     counts = searches.groupBy(DESTINATION, ITEM).agg(
         F.count_if(part == "train").alias("rows"), F.count_if((part == "train") & booked).alias("bookings"),
         F.count_if((part == "train") & (F.col("is_booking") == 0)).alias("clicks"), F.count_if((part == "holdout") & booked).alias("later"))
-    weighted = counts.withColumn("weight_pct", F.explode(F.array(*[F.lit(w) for w in weights])))
-    best_first = Window.partitionBy(DESTINATION, "weight_pct").orderBy(
-        F.desc(F.col("rows") > 0), F.desc(100 * F.col("bookings") + F.col("weight_pct") * F.col("clicks")), ITEM)
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = F.sum("later").over(Window.partitionBy(DESTINATION))
+    judged = counts.repartition(tasks, DESTINATION).withColumn("asked", asked).where(F.col("asked") > 0)
+    weighted = judged.withColumn("weight_pct", F.explode(F.array(*[F.lit(w) for w in weights])))
+    # null without history, so that these clusters come last
+    score = F.when(F.col("rows") > 0, 100 * F.col("bookings") + F.col("weight_pct") * F.col("clicks"))
+    scored = weighted.select(DESTINATION, ITEM, "weight_pct", "later", score.alias("score"))
     whole = math.lcm(*range(1, k + 1))
-    rank = F.row_number().over(best_first)
-    gain = F.when((F.col("rows") > 0) & (rank <= k), F.col("later") * F.floor(F.lit(whole) / rank)).otherwise(0)
-    sums = weighted.select("weight_pct", "later", gain.alias("gain")).groupBy("weight_pct").agg(
+    rank = F.row_number().over(Window.partitionBy(DESTINATION, "weight_pct").orderBy(F.desc_nulls_last("score"), ITEM))
+    gain = F.when(F.col("score").isNotNull() & (rank <= k), F.col("later") * F.floor(F.lit(whole) / rank)).otherwise(0)
+    sums = scored.select("weight_pct", "later", gain.alias("gain")).groupBy("weight_pct").agg(
         F.sum("later").alias("queries"), F.sum("gain").alias("gain"))
     listed = searches.sparkSession.createDataFrame([(w,) for w in weights], "weight_pct int")
     filled = listed.join(sums, "weight_pct", "left").fillna(0, ["queries", "gain"])

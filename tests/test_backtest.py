@@ -1,8 +1,10 @@
 """Backtests of the recommender against SQL and a plain replay."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.plans import backtest
 from tablelearn.plans.recommend import EXACT_KEYS
@@ -22,6 +24,19 @@ def test_click_weights_without_searches(spark):
     assert [tuple(r) for r in rows] == [(w, 0, 0.0, w == 0) for w in range(0, 101, 5)]
 
 
+def test_click_weights_of_odd_rows(spark):
+    # Made-up searches: destination 1 has a tie at 50 %, 2 no history and 3 no later booking; one destination is unknown.
+    events = [(1, 7, "2014-01-05", 0), (1, 7, "2014-01-06", 0), (1, 8, "2014-01-07", 1), (1, 9, "2014-01-08", None), (1, 7, "2014-09-01", 1),
+              (2, 9, "2014-09-01", 1), (3, 9, "2014-01-05", 1), (None, 3, "2014-01-05", 1), (None, 3, "2014-09-01", 1), (3, 9, "2014-09-01", 0)]
+    searches = spark.createDataFrame(events, "srch_destination_id long, hotel_cluster int, day string, is_booking int").withColumn(
+        "date_time", F.col("day").cast("timestamp_ntz"))
+    weights = backtest.click_weights(searches)
+    assert [tuple(r) for r in weights.orderBy("weight_pct").collect()] == [
+        (w, 3, (0.5 if w < 50 else 1.0) / 3 + 1 / 3, w == 50) for w in range(0, 101, 5)]
+    # rows are repeated for each weight only where they are ranked
+    assert not re.search(r"hashpartitioning\(srch_destination_id#\w+, weight_pct", weights._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_completed_lists_equal_sql(spark, name):
     data_dir = scale_dir(name)
